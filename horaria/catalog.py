@@ -357,3 +357,49 @@ def export_state_doc(spark, root):
 
 def ingest_time_entries(spark, root):
     return _ingest(spark, f"{root.rstrip('/')}/time_entries.parquet", scratch_path(spark, "time_entries"))
+
+
+# Streaming -------------------------------------------------------------------
+
+def _stream_folder(spark, name):
+    from horaria.session import scratch_path
+    base = scratch_path(spark, name)
+    return f"{base}/checkpoint", f"{base}/result"
+
+
+def streaming_month_progress(spark, root):
+    from horaria.streaming import jobs as J
+    t = _t(spark, root)
+    ck, out = _stream_folder(spark, "stream-progress")
+    stream = J.entry_stream(spark, root, glob="time_entries.parquet")
+    run = J.start_complete(J.month_progress_stream(stream, t, CFG, AS_OF), ck, out)
+    return J.run_to_end(run, spark).select("client_id", "analyst_id", "hours")
+
+
+def streaming_entry_dedup(spark, root):
+    from horaria.schemas import TIME_ENTRIES
+    from horaria.streaming import jobs as J
+    ck, out = _stream_folder(spark, "stream-dedup")
+    run = J.start_dedup(J.entry_stream(spark, root, glob="time_entries.parquet"), ck, out)
+    return J.run_to_end(run, spark, TIME_ENTRIES)
+
+
+def streaming_late_entries(spark, root):
+    from horaria.streaming import jobs as J
+    t = _t(spark, root)
+    ck, out = _stream_folder(spark, "stream-late")
+    stream = J.entry_stream(spark, root, glob="time_entries.parquet")
+    run = J.start_complete(J.late_entries_stream(stream, t, CFG), ck, out)
+    return J.run_to_end(run, spark).select("month", "client", "late_entries", "late_hours")
+
+
+# Models ----------------------------------------------------------------------
+
+def client_type_model(spark, root):
+    from horaria.operators.model import client_type_model as _model
+    return _model(_t(spark, root), CFG)
+
+
+def hours_forecast(spark, root):
+    from horaria.operators.model import hours_forecast as _forecast
+    return _forecast(_t(spark, root), CFG, AS_OF)
