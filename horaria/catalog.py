@@ -321,8 +321,8 @@ def duplicate_entries(spark, root):
 
 def quarantine_time_entries(spark, root):
     t = _t(spark, root)
-    labelled = Q.label_time_entries(t.time_entries, t.projects, t.staff)
     out = scratch_path(spark, "quarantine")
+    labelled = Q.label_time_entries(t.time_entries, t.projects, t.staff).checkpoint()
     Q.write_quarantine(labelled, f"{out}/clean", f"{out}/quarantine")
     return labelled
 

@@ -111,7 +111,9 @@ def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_ru
     yyyymm = (F.col("date_key") / 100).cast("int")
     clamped = (yyyymm / 100).cast("int") * 100 + F.least(F.greatest(yyyymm % 100, F.lit(1)), F.lit(12))
     nominal = month_index(clamped)
-    cand = per_day.withColumn("run_idx", F.explode(F.sequence(nominal - 1, nominal + n + 2)))
+    # A key lies in run month R's window only when its (clamped) month is one
+    # of the n months before R, whatever its day, so n candidates suffice.
+    cand = per_day.withColumn("run_idx", F.explode(F.sequence(nominal + 1, nominal + n)))
     cand = cand.where(F.col("run_idx").between(lo_idx, hi_idx) &
                       (F.col("date_key") >= month_start_key(F.col("run_idx") - n)) &
                       (F.col("date_key") <= month_end_key(F.col("run_idx") - 1)))

@@ -41,6 +41,7 @@ def write_quarantine(labelled: DataFrame, clean_path: str, quarantine_path: str)
     """Write usable rows and quarantined rows (with their reason) to two tables.
 
     Both writes replace their target, so a restarted run never appends twice.
+    Pass a checkpointed ``labelled`` so the two writes do not label twice.
     """
     labelled.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
