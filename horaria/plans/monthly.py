@@ -69,5 +69,6 @@ def run_monthly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobC
         raise StateError("stored state has no client list; nothing was written")
     result = monthly_refresh(t, cfg, as_of, state.registry)
     new_state = State(result.registry, state.snapshots, state.progress)
-    version = store.write(new_state, changed=("registry",))
-    return version, monthly_run_summary(MonthlyResult(result.summary, result.upsert, state.registry))
+    summary = monthly_run_summary(result)
+    version = store.write(new_state, changed=("registry",), side={"run_summary": summary})
+    return version, store.side_table("run_summary", version)

@@ -72,6 +72,14 @@ class StateStore:
             raise StateError(f"no committed state under {self.root}")
         return State(*[self.spark.read.schema(s).parquet(commit[n]) for n, s in STATE_TABLES.items()])
 
+    def side_table(self, name: str, version: int | None = None) -> DataFrame:
+        """A report table written with a committed version."""
+        commit = self.latest() if version is None else self._commit(version)
+        if commit is None:
+            raise StateError(f"no committed state under {self.root}")
+        folder = commit["registry"].rsplit("/", 1)[0]
+        return self.spark.read.parquet(f"{folder}/{name}")
+
     def _commit(self, version: int) -> dict | None:
         commits = self._commits()
         if commits is None:
@@ -79,11 +87,19 @@ class StateStore:
         row = commits.where(F.col("version") == version).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def write(self, state: State, changed: tuple[str, ...] = ("registry", "snapshots", "progress")) -> int:
-        """Write the changed tables to a new version and commit it; returns the version."""
+    def write(self, state: State, changed: tuple[str, ...] = ("registry", "snapshots", "progress"),
+              side: dict[str, DataFrame] | None = None) -> int:
+        """Write the changed tables to a new version and commit it; returns the version.
+
+        ``side`` tables (run reports such as warnings and counts) are written
+        into the same version folder before the commit, so a run's reports are
+        published together with its state.
+        """
         prev = self.latest()
         version = 1 if prev is None else prev["version"] + 1
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        for name, df in (side or {}).items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         paths = {}
         for name in STATE_TABLES:
             if prev is None or name in changed:

@@ -92,5 +92,6 @@ def run_weekly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobCo
     if state.registry is None:
         raise StateError("stored state has no client list; nothing was written")
     result = weekly_progress(t, cfg, as_of, state)
-    version = store.write(result.state)
+    side = {"unknown_analysts": P.unknown_analysts(result.resolved), "run_summary": weekly_run_summary(result)}
+    version = store.write(result.state, side=side)
     return version, result

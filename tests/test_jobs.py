@@ -86,3 +86,27 @@ def test_unfinished_version_is_not_read(spark, workdir):
     # A run that wrote its tables but stopped before committing leaves no trace for readers.
     t.registry.limit(0).write.parquet(f"{workdir}/v000002-stopped/registry")
     assert store.latest()["version"] == 1 and _rows(store.read().registry) == before
+
+
+def test_jobs_start_from_a_saved_document(spark, workdir):
+    from horaria.sources.state_docs import state_from_document
+    # Made-up saved documents: one usable, one truncated, one without a client list.
+    docs = spark.createDataFrame(
+        [(1, dt.datetime(2026, 5, 1), '{"clients": [{"id": "c3", "name": "Acme", "avgHrs": 1.0, "color": "red"}], '
+                                      '"weeklyProgress": {"202604": {"date": "2026-04-27", "progress": {"c3:u0": 2.5}}}}'),
+         (2, dt.datetime(2026, 5, 1), '{"clients": ['),
+         (3, dt.datetime(2026, 5, 1), '{"weeklyProgress": {}}')],
+        "doc_id bigint, saved_at timestamp, body string")
+    for bad in (2, 3, 4):
+        with pytest.raises(StateError):
+            state_from_document(docs, bad)
+    t = _inputs(spark)
+    store = StateStore(spark, workdir)
+    version, result = run_weekly(t, store, AS_OF, initial=state_from_document(docs, 1))
+    state = store.read(version)
+    assert {r["name"] for r in state.registry.collect()} == {"Acme", "Nuevo", "Otro"}
+    assert ("202604", "c3", "u0", 2.5) in [tuple(r) for r in state.progress.collect()]
+    assert [r["extras_json"] for r in state.registry.collect() if r["name"] == "Acme"] == ['{"color":"red"}']
+    report = {r["metric"]: r["value"] for r in store.side_table("run_summary", version).collect()}
+    assert report["inserts"] == 2
+    assert store.side_table("unknown_analysts", version).count() == 0
