@@ -24,6 +24,13 @@ class JobConfig:
     ``months`` drives both the length of the trailing window and the divisor of
     the average, so the two can never disagree.  ``resolve_aliases`` maps client
     spelling variants to their canonical name before rules and grouping.
+
+    ``collation`` (for example ``"UNICODE_CI_AI"``) makes the comparisons a
+    source database would do (scenario, status, roster, client rules, and the
+    grouping and maxima by client) follow that collation, as when the source
+    ignores case and accents.  Each group is then spelled by its binary
+    smallest name, and matching against the registry stays binary.  The
+    default compares exact code points.
     """
 
     scenario: str = LOGGED_SCENARIO
@@ -31,3 +38,4 @@ class JobConfig:
     statuses: tuple[str, ...] = COUNTED_STATUSES
     months: int = 3
     resolve_aliases: bool = False
+    collation: str | None = None

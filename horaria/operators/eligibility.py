@@ -21,54 +21,67 @@ from horaria.schemas import ENTRY_COLUMNS, PROJECT_COLUMNS
 from horaria.sources.tables import Tables
 
 
+def collated(col: Column, collation: str | None) -> Column:
+    """A string column compared under ``collation``, or as is when None."""
+    return F.collate(col, collation) if collation else col
+
+
 def period_entries(entries: DataFrame, lo: int, hi: int) -> DataFrame:
     """Entries whose integer date key lies in ``[lo, hi]``; NULL keys are out."""
     return entries.where(F.col("date_key").between(lo, hi))
 
 
-def logged_hours_entries(entries: DataFrame, scenario: str) -> DataFrame:
+def logged_hours_entries(entries: DataFrame, scenario: str, collation: str | None = None) -> DataFrame:
     """Entries of exactly one scenario, by default booked (worked) hours."""
-    return entries.where(F.col("scenario") == scenario)
+    return entries.where(collated(F.col("scenario"), collation) == scenario)
 
 
-def roster_staff(staff: DataFrame, roster: DataFrame) -> DataFrame:
+def roster_staff(staff: DataFrame, roster: DataFrame, collation: str | None = None) -> DataFrame:
     """Staff whose initials equal a roster value exactly.  NULL never matches."""
+    if collation:
+        r = roster.select(F.col("initials").alias("_roster"))
+        cond = collated(staff["initials"], collation) == collated(r["_roster"], collation)
+        return staff.join(r, cond, "left_semi").select("staff_id", "initials", "team")
     return staff.join(roster.select("initials"), "initials", "left_semi").select("staff_id", "initials", "team")
 
 
-def counted_status_projects(projects: DataFrame, statuses: Sequence[str]) -> DataFrame:
+def counted_status_projects(projects: DataFrame, statuses: Sequence[str], collation: str | None = None) -> DataFrame:
     """Projects whose status is one of ``statuses`` (running and closed by default)."""
-    return projects.where(F.col("status").isin(list(statuses)))
+    return projects.where(collated(F.col("status"), collation).isin(list(statuses)))
 
 
 def rule_passes(project_name: Column, status: Column, rule_client: Column,
-                project_contains: Column, required_status: Column) -> Column:
+                project_contains: Column, required_status: Column, collation: str | None = None) -> Column:
     """Unlisted clients pass; a listed client needs its name text or its status."""
-    by_name = project_contains.isNotNull() & F.coalesce(project_name.contains(project_contains), F.lit(False))
-    by_status = required_status.isNotNull() & F.coalesce(status == required_status, F.lit(False))
+    name, text = collated(project_name, collation), collated(project_contains, collation)
+    by_name = project_contains.isNotNull() & F.coalesce(F.contains(name, text), F.lit(False))
+    by_status = required_status.isNotNull() & F.coalesce(
+        collated(status, collation) == collated(required_status, collation), F.lit(False))
     return rule_client.isNull() | by_name | by_status
 
 
-def _with_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:
+def _with_rules(projects: DataFrame, rules: DataFrame, collation: str | None = None) -> DataFrame:
     r = rules.select(F.col("client").alias("_rule_client"), "project_contains", "required_status")
-    return projects.join(r, projects["client"] == r["_rule_client"], "left")
+    cond = collated(projects["client"], collation) == collated(r["_rule_client"], collation)
+    return projects.join(r, cond, "left")
+
+
+def _rule_args(collation):
+    return (F.col("project_name"), F.col("status"), F.col("_rule_client"), F.col("project_contains"),
+            F.col("required_status"), collation)
 
 
-def rule_eligible_projects(projects: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_eligible_projects(projects: DataFrame, rules: DataFrame, collation: str | None = None) -> DataFrame:
     """Projects with a non-NULL client that pass the per-client exception rules."""
-    j = _with_rules(projects, rules)
-    keep = F.col("client").isNotNull() & rule_passes(
-        F.col("project_name"), F.col("status"), F.col("_rule_client"),
-        F.col("project_contains"), F.col("required_status"))
+    j = _with_rules(projects, rules, collation)
+    keep = F.col("client").isNotNull() & rule_passes(*_rule_args(collation))
     return j.where(keep).select(*PROJECT_COLUMNS)
 
 
-def rule_failing_projects(projects: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_failing_projects(projects: DataFrame, rules: DataFrame, collation: str | None = None) -> DataFrame:
     """Projects of a listed client that fail that client's rule."""
-    j = _with_rules(projects, rules)
-    fails = F.col("_rule_client").isNotNull() & ~rule_passes(
-        F.col("project_name"), F.col("status"), F.col("_rule_client"),
-        F.col("project_contains"), F.col("required_status"))
+    j = _with_rules(projects, rules, collation)
+    fails = F.col("_rule_client").isNotNull() & ~rule_passes(*_rule_args(collation))
     return j.where(fails).select(*PROJECT_COLUMNS)
 
 
@@ -98,16 +111,17 @@ def job_projects(t: Tables, cfg: JobConfig) -> DataFrame:
     if cfg.resolve_aliases:
         from horaria.operators.aliases import alias_closure
         projects = alias_resolved_projects(projects, alias_closure(t.client_aliases))
-    return counted_status_projects(projects, cfg.statuses)
+    return counted_status_projects(projects, cfg.statuses, cfg.collation)
 
 
 def eligible_projects(t: Tables, cfg: JobConfig) -> DataFrame:
     """Projects whose hours count: counted status and passing the client rules."""
-    return rule_eligible_projects(job_projects(t, cfg), t.client_rules)
+    return rule_eligible_projects(job_projects(t, cfg), t.client_rules, cfg.collation)
 
 
 def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
-                    scenarios: Sequence[str] | None = None, columns: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
+                    scenarios: Sequence[str] | None = None, columns: Sequence[str] = ENTRY_COLUMNS,
+                    collation: str | None = None) -> DataFrame:
     """Entries in a date-key range and scenario set, one row per ``entry_id``.
 
     With no range, every non-NULL date key is kept.
@@ -115,16 +129,16 @@ def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
     e = t.time_entries
     e = e.where(F.col("date_key").isNotNull()) if lo is None else period_entries(e, lo, hi)
     if scenarios is not None:
-        e = e.where(F.col("scenario").isin(list(scenarios)))
+        e = e.where(collated(F.col("scenario"), collation).isin(list(scenarios)))
     cols = list(dict.fromkeys(["entry_id", *columns]))
     return e.select(*cols).dropDuplicates(["entry_id"])
 
 
 def eligible_entries(t: Tables, cfg: JobConfig, lo: int | None, hi: int | None) -> DataFrame:
     """Entry rows whose hours count for a job, with project attributes and initials."""
-    e = counted_entries(t, lo, hi, [cfg.scenario])
+    e = counted_entries(t, lo, hi, [cfg.scenario], collation=cfg.collation)
     p = eligible_projects(t, cfg)
-    s = roster_staff(t.staff, t.roster).select("staff_id", "initials")
+    s = roster_staff(t.staff, t.roster, cfg.collation).select("staff_id", "initials")
     return (e.join(p, "project_id", "inner").join(s, "staff_id", "inner")
             .select(*ENTRY_COLUMNS, *PROJECT_COLUMNS[1:], "initials"))
 
@@ -143,5 +157,5 @@ def pair_rollup(entries: DataFrame, keys: Sequence[str | Column] = ()) -> DataFr
 def eligible_pairs(t: Tables, cfg: JobConfig, pairs: DataFrame, roster_only: bool = True) -> DataFrame:
     """Pre-aggregated pairs joined to eligible projects and (roster) staff."""
     p = eligible_projects(t, cfg)
-    s = (roster_staff(t.staff, t.roster) if roster_only else t.staff).select("staff_id", "initials")
+    s = (roster_staff(t.staff, t.roster, cfg.collation) if roster_only else t.staff).select("staff_id", "initials")
     return pairs.join(p, "project_id", "inner").join(s, "staff_id", "inner")

@@ -12,22 +12,32 @@ from horaria.functions.classify import classify_client
 from horaria.functions.dates import current_month, date_key, trailing_months
 from horaria.functions.numbers import hours_double, monthly_average
 from horaria.operators.eligibility import (
-    counted_entries, counted_status_projects, eligible_pairs, pair_rollup)
+    collated, counted_entries, counted_status_projects, eligible_pairs, pair_rollup)
 from horaria.sources.tables import Tables
 
 
-def _profile(df: DataFrame) -> list:
+def _profile(df: DataFrame, collation: str | None = None) -> list:
     """Independent maxima of contract hours, kind and modality."""
+    def top(c):
+        return F.max(collated(F.col(c), collation)).cast("string") if collation else F.max(c)
     return [
         F.nullif(F.max("contract_hours"), F.lit(0)).cast("double").alias("contract_hours"),
-        F.coalesce(F.max("kind"), F.lit("")).alias("kind"),
-        F.coalesce(F.max("modality"), F.lit("")).alias("modality"),
+        F.coalesce(top("kind"), F.lit("")).alias("kind"),
+        F.coalesce(top("modality"), F.lit("")).alias("modality"),
     ]
 
 
-def summarize_clients(pairs: DataFrame, months: int = 3, keys=()) -> DataFrame:
+def group_by_client(df: DataFrame, keys, collation: str | None, *aggs):
+    """Group by keys and client; under a collation, spell each group by its binary smallest name."""
+    if not collation:
+        return df.groupBy(*keys, "client").agg(*aggs)
+    g = df.groupBy(*keys, collated(F.col("client"), collation).alias("_client_key"))
+    return g.agg(F.min("client").alias("client"), *aggs).drop("_client_key")
+
+
+def summarize_clients(pairs: DataFrame, months: int = 3, keys=(), collation: str | None = None) -> DataFrame:
     """Total, contract hours, kind, modality, average and type per client (and keys)."""
-    agg = pairs.groupBy(*keys, "client").agg(F.sum("hours").alias("_total"), *_profile(pairs))
+    agg = group_by_client(pairs, keys, collation, F.sum("hours").alias("_total"), *_profile(pairs, collation))
     return agg.select(
         *keys, "client",
         hours_double(F.col("_total")).alias("total_hours"),
@@ -40,8 +50,8 @@ def summarize_clients(pairs: DataFrame, months: int = 3, keys=()) -> DataFrame:
 def client_summary(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     """Each client's logged hours over the trailing window and what the monthly job writes."""
     lo, hi = trailing_months(as_of, cfg.months)
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"]))
-    return summarize_clients(eligible_pairs(t, cfg, pairs), cfg.months)
+    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
+    return summarize_clients(eligible_pairs(t, cfg, pairs), cfg.months, collation=cfg.collation)
 
 
 def hours_by_client(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
@@ -59,9 +69,19 @@ def hours_by_client(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
 
 def month_groups(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
     """Hours per exact (client, initials) for a date-key range, with entry counts."""
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"]))
-    return eligible_pairs(t, cfg, pairs).groupBy("client", "initials").agg(
-        F.sum("hours").alias("hours_dec"), F.sum("entries").alias("entries"))
+    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
+    g = eligible_pairs(t, cfg, pairs)
+    sums = [F.sum("hours").alias("hours_dec"), F.sum("entries").alias("entries")]
+    if not cfg.collation:
+        return g.groupBy("client", "initials").agg(*sums)
+    # Under a collation each client and each initials value is spelled by its
+    # binary smallest form over all its rows, so a name reads the same in every group.
+    g = g.select("*", *[collated(F.col(c), cfg.collation).alias(f"_{c}_key") for c in ("client", "initials")])
+    per = g.groupBy("_client_key", "_initials_key").agg(*sums)
+    for c in ("client", "initials"):
+        spelling = g.groupBy(f"_{c}_key").agg(F.min(c).alias(c))
+        per = per.join(spelling, f"_{c}_key", "inner")
+    return per.select("client", "initials", "hours_dec", "entries")
 
 
 def hours_by_client_analyst(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
