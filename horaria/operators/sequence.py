@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from horaria.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -17,13 +19,20 @@ def dense_sequence(df: DataFrame, order_col, name: str = "seq", partitions: int
     partition; a row's number is its index in its partition plus the sizes of
     all earlier partitions.  Only the per-partition counts (one row per
     partition) go through a single task, so the numbering scales with the
-    input.  Both branches read the same range exchange, which Spark plans once
-    and reuses, so the counts and the indices agree.
+    input.
+
+    The counts and the indices must come from one and the same partitioning.
+    Range bounds are sampled from rows whose order after a shuffle is not
+    fixed, so two executions of the exchange may cut the range differently.
+    The tagged rows are therefore checkpointed once to the shared checkpoint
+    folder, and both the counts and the numbering read those files.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in (order_col if isinstance(order_col, list) else [order_col])]
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
     tagged = tagged.select("*", F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
                            F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -114,3 +114,17 @@ def test_dense_sequence_matches_row_number(spark):
     for parts in (1, 3, 16):
         got = {r["name"]: r["seq"] for r in dense_sequence(df, "name", partitions=parts).collect()}
         assert got == {n: i + 1 for i, n in enumerate(sorted(set(names)))}
+
+
+def test_dense_sequence_is_consistent_after_a_shuffle(spark):
+    # Far more rows than the range sampler keeps, arriving from a shuffle in no
+    # fixed order: the counts and the indices must still share one partitioning.
+    n = 20000
+    df = (spark.range(0, 2 * n, numPartitions=7)
+          .select((F.col("id") % n).alias("k"))
+          .groupBy("k").agg(F.count(F.lit(1)).alias("c"))
+          .select(F.format_string("k%06d", (F.col("k") * 7919) % n).alias("name")))
+    rows = dense_sequence(df, "name", partitions=8).select("name", "seq").collect()
+    assert len(rows) == n
+    assert sorted(r["seq"] for r in rows) == list(range(1, n + 1))
+    assert [r["name"] for r in sorted(rows, key=lambda r: r["seq"])] == sorted(r["name"] for r in rows)
