@@ -253,7 +253,7 @@ def weekly_run_summary(spark, root):
 
 def hours_reconciliation(spark, root):
     res = _weekly_result(spark, root)
-    return H.hours_reconciliation(res.groups, res.resolved, res.unresolved, _t(spark, root).analyst_map)
+    return H.hours_reconciliation(res.resolved, res.state_before.registry)
 
 
 def month_progress_maps(spark, root):

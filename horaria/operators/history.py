@@ -153,16 +153,21 @@ def snapshot_drift(t: Tables, recomputed: DataFrame, tolerance: float = 0.005) -
     return j.where(differs).select(*keys, "stored_hours", "recomputed_hours")
 
 
-def hours_reconciliation(groups: DataFrame, resolved: DataFrame, unresolved: DataFrame,
-                         analyst_map: DataFrame) -> DataFrame:
-    """This month's hours split into credited, unknown-analyst, empty-id and new-client parts."""
-    spark = groups.sparkSession
-    flags = unresolved.select("client", F.col("has_record"))
-    mapped = analyst_map.select("initials").distinct().withColumn("_mapped", F.lit(True))
-    g = groups.join(flags, "client", "left").join(mapped, "initials", "left")
-    bucket = (F.when(F.col("has_record") == F.lit(False), F.lit("new_client"))
-              .when(F.col("has_record") == F.lit(True), F.lit("empty_id"))
-              .when(F.col("_mapped").isNotNull(), F.lit("credited"))
+def hours_reconciliation(resolved: DataFrame, registry: DataFrame) -> DataFrame:
+    """This month's hours split into credited, unknown-analyst, empty-id and new-client parts.
+
+    A group's client id depends only on its name, so each resolved group row
+    decides its own bucket and the month's groups are read once.  An
+    unresolved name is a new client when no record carries it, else a record
+    with an empty id holds it.
+    """
+    spark = resolved.sparkSession
+    names = registry.select(F.coalesce("name", F.lit("")).alias("_name")).distinct().withColumn("_has", F.lit(True))
+    g = resolved.join(names, resolved["client"] == names["_name"], "left")
+    known = F.col("client_id").isNotNull() & (F.col("client_id") != "")
+    bucket = (F.when(~known & F.col("_has").isNull(), F.lit("new_client"))
+              .when(~known, F.lit("empty_id"))
+              .when(F.col("analyst_id").isNotNull(), F.lit("credited"))
               .otherwise(F.lit("unknown_analyst")))
     agg = g.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("_g"), F.sum("hours_dec").alias("_h"))
     names = spark.createDataFrame([(b,) for b in ("credited", "unknown_analyst", "empty_id", "new_client")],
