@@ -100,25 +100,24 @@ def _month_range(first: str, last: str) -> tuple[int, int]:
 def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_run: str) -> DataFrame:
     """Every run month's client summary, as the monthly job would have computed it then.
 
-    Each pre-aggregated (project, staff, date key) row is offered to the few run
-    months whose window can contain it, and kept for those whose integer bounds
-    do; no join against the list of months is needed.
+    Each entry is offered to the few run months whose window can contain it,
+    kept for those whose integer bounds do, and summed per (project, staff,
+    run month) in one aggregation; no join against the list of months is
+    needed.
     """
     lo_idx, hi_idx = _month_range(first_run, last_run)
     n = cfg.months
     e = counted_entries(t, None, None, [cfg.scenario], _COLS)
-    per_day = pair_rollup(e, ["date_key"])
     yyyymm = (F.col("date_key") / 100).cast("int")
     clamped = (yyyymm / 100).cast("int") * 100 + F.least(F.greatest(yyyymm % 100, F.lit(1)), F.lit(12))
     nominal = month_index(clamped)
     # A key lies in run month R's window only when its (clamped) month is one
     # of the n months before R, whatever its day, so n candidates suffice.
-    cand = per_day.withColumn("run_idx", F.explode(F.sequence(nominal + 1, nominal + n)))
+    cand = e.withColumn("run_idx", F.explode(F.sequence(nominal + 1, nominal + n)))
     cand = cand.where(F.col("run_idx").between(lo_idx, hi_idx) &
                       (F.col("date_key") >= month_start_key(F.col("run_idx") - n)) &
                       (F.col("date_key") <= month_end_key(F.col("run_idx") - 1)))
-    pairs = cand.groupBy("project_id", "staff_id", "run_idx").agg(
-        F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))
+    pairs = pair_rollup(cand, ["run_idx"])
     pairs = pairs.withColumn("run_month", month_from_index(F.col("run_idx")).cast("string"))
     return summarize_clients(eligible_pairs(t, cfg, pairs), n, ["run_month"]).select(
         "run_month", "client", "total_hours", "contract_hours", "avg_hours", "client_type")
