@@ -32,8 +32,9 @@ def _jump(state: DataFrame, max_rounds: int, limit: int) -> DataFrame:
             F.when(go, F.least("low", "_l")).otherwise(F.col("low")).alias("low"),
             F.when(go, F.col("_o")).otherwise(F.col("open")).alias("open"),
         )
-        if i % 4 == 3:
-            cur = cur.checkpoint()
+        # Each round joins the pointers with themselves, so an uncut lineage
+        # would double per round; a checkpoint keeps every round one join.
+        cur = cur.checkpoint()
         if cur.where(F.col("open") & (F.col("hops") <= limit)).limit(1).count() == 0:
             break
     return cur
