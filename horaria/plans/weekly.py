@@ -63,19 +63,25 @@ def weekly_progress(t: Tables, cfg: JobConfig, as_of: date, state: State | None
 
 
 def weekly_run_summary(result: WeeklyResult) -> DataFrame:
-    """The counts the job reports, one row per metric."""
-    spark = result.groups.sparkSession
-    reg = result.state_before.registry
-
-    def n(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    names = reg.select(F.coalesce("name", F.lit("")).alias("n")).agg(F.count_distinct("n")).scalar()
-    row = spark.range(1).select(
-        names.alias("a"), n(result.groups).alias("b"), n(result.progress_pairs).alias("c"),
-        n(result.unresolved).alias("d"), n(P.unknown_analysts(result.resolved)).alias("e"),
-        n(result.new_names).alias("f"))
-    return row.selectExpr(
+    """The counts the job reports, one row per metric.
+
+    Every count but the registry's comes from one aggregation over the
+    resolved groups, so the month's entries are read once.  A group's client
+    id depends only on its name, so unresolved and new names follow from the
+    group rows and the registry's names.
+    """
+    names = result.state_before.registry.select(F.coalesce("name", F.lit("")).alias("_name")).distinct()
+    registry_names = names.agg(F.count(F.lit(1))).scalar()
+    r = result.resolved.join(names.withColumn("_has", F.lit(True)), F.col("client") == F.col("_name"), "left")
+    known = F.col("client_id").isNotNull() & (F.col("client_id") != "")
+    mapped = F.col("analyst_id").isNotNull()
+    counts = r.agg(
+        F.count(F.lit(1)).alias("b"),
+        F.count_distinct(F.when(known & mapped, F.struct("client_id", "analyst_id"))).alias("c"),
+        F.count_distinct(F.when(~known, F.col("client"))).alias("d"),
+        F.count_if(known & ~mapped).alias("e"),
+        F.count_distinct(F.when(~known & F.col("_has").isNull(), F.col("client"))).alias("f"))
+    return counts.select(registry_names.alias("a"), "b", "c", "d", "e", "f").selectExpr(
         "stack(6, 'registry_names', a, 'groups', b, 'progress_pairs', c, 'unresolved_names', d, "
         "'unknown_analyst_groups', e, 'inserts', f) as (metric, value)").select(
         "metric", F.col("value").cast("bigint"))
