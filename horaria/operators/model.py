@@ -88,9 +88,12 @@ def hours_forecast(t: Tables, cfg: JobConfig, as_of: date, history_months: int =
     """Project each client's monthly logged hours ``horizon`` months ahead.
 
     A least-squares line over the last ``history_months`` complete months
-    (months without hours count as zero), fitted with Spark's regression
-    aggregates, is extended to the coming months and floored at zero; the
-    contract hours from the client's counted projects sit alongside.
+    (months without hours count as zero) is extended to the coming months and
+    floored at zero; the contract hours from the client's counted projects sit
+    alongside.  Zero months add nothing to the sums of hours and of month
+    times hours, and the sums over the months themselves are fixed by the
+    window, so the line comes from one aggregation over the months that have
+    hours: no grid of clients by months is built.
     """
     _, hi = trailing_months(as_of, 1)
     last_idx = (hi // 10000) * 12 + (hi // 100) % 100 - 1
@@ -98,16 +101,18 @@ def hours_forecast(t: Tables, cfg: JobConfig, as_of: date, history_months: int =
     hist = monthly_hours_history(t, cfg).withColumn(
         "idx", (F.col("work_month") / 100).cast("int") * 12 + F.col("work_month") % 100 - 1)
     hist = hist.where(F.col("idx").between(first_idx, last_idx))
-    clients = hist.select("client").distinct()
-    # Every (client, month) of the window, zero when the client logged nothing.
-    grid = clients.select("client", F.explode(F.sequence(F.lit(first_idx), F.lit(last_idx))).alias("idx"))
-    series = grid.join(hist.select("client", "idx", "hours"), ["client", "idx"], "left").fillna(0.0, ["hours"])
-    fit = series.groupBy("client").agg(
-        F.regr_slope("hours", "idx").alias("slope"), F.regr_intercept("hours", "idx").alias("intercept"),
-        F.avg("hours").alias("mean_hours"))
+    # x counts months from the window's first month: 0 .. n - 1.
+    n = history_months
+    sx, sxx = n * (n - 1) / 2.0, (n - 1) * n * (2 * n - 1) / 6.0
+    den = n * sxx - sx * sx
+    sums = hist.groupBy("client").agg(
+        F.sum("hours").alias("sy"), F.sum(F.col("hours") * (F.col("idx") - first_idx)).alias("sxy"))
+    slope = ((F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(den)) if den else F.lit(None).cast("double")
+    fit = sums.select("client", slope.alias("slope"), (F.col("sy") / n).alias("mean_hours"))
+    fit = fit.withColumn("intercept", F.col("mean_hours") - F.col("slope") * F.lit(sx / n))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     idx = F.lit(last_idx) + F.col("h")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * idx, F.col("mean_hours"))
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * (idx - first_idx), F.col("mean_hours"))
     profile = contract_profile(t.projects, cfg).select("client", "contract_hours")
     return ahead.join(profile, "client", "left").select(
         "client",
