@@ -48,37 +48,53 @@ FEATURES = ["projects", "kind_maint", "kind_maint_any", "kind_project", "mod_pac
             "name_package", "counted", "contract_max", "logged"]
 
 
-def client_type_model(t: Tables, cfg: JobConfig) -> DataFrame:
-    """Suggest a type for each auto-added record from a model trained on hand-set types.
+def labelled_clients(t: Tables, cfg: JobConfig) -> DataFrame:
+    """Registry records with their client's features and a label from the stored type.
 
-    Labels are the stored types of records that no job created; features come
-    from the client's projects and logged hours.  Training is Spark ML's
-    multinomial logistic regression, so it runs on the executors.
+    ``label`` is 0, 1 or 2 for a stored ``monthly``, ``package`` or ``other``
+    (any case, surrounding white space ignored) and NULL otherwise.
     """
+    reg = t.registry.select("pos", "id", "name", "type", "auto_added", name_key(F.col("name")).alias("key"))
+    stored = F.lower(normalize_text(F.col("type")))
+    label = (F.when(stored == TYPES[0], 0.0).when(stored == TYPES[1], 1.0).when(stored == TYPES[2], 2.0)
+             .otherwise(F.lit(None).cast("double")))
+    return reg.join(client_features(t, cfg), "key", "inner").withColumn("label", label)
+
+
+def type_pipeline():
+    """Scaled features into Spark ML's multinomial logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    reg = t.registry.select("pos", "id", "name", "type", "auto_added", name_key(F.col("name")).alias("key"))
-    data = reg.join(client_features(t, cfg), "key", "inner")
-    stored = F.lower(normalize_text(F.col("type")))
-    label = F.when(stored == "monthly", 0.0).when(stored == "package", 1.0).when(stored == "other", 2.0)
-    train = data.where(~F.coalesce(F.col("auto_added"), F.lit(False))).withColumn("label", label).where(
-        F.col("label").isNotNull())
-    pipe = Pipeline(stages=[
+    return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.1, maxIter=50),
     ])
-    model = pipe.fit(train)
-    scored = model.transform(data.where(F.coalesce(F.col("auto_added"), F.lit(False))))
+
+
+def suggested_types(model, data: DataFrame) -> DataFrame:
+    """Score records with a fitted pipeline: suggested type and its probability."""
     names = F.array(*[F.lit(x) for x in TYPES])
-    return scored.select(
+    return model.transform(data).select(
         "pos", "id", "name", F.col("type").alias("stored_type"), "rule_type",
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("suggested_type"),
         _max_probability().alias("confidence"))
 
 
+def client_type_model(t: Tables, cfg: JobConfig) -> DataFrame:
+    """Suggest a type for each auto-added record from a model trained on hand-set types.
+
+    Labels are the stored types of records that no job created; features come
+    from the client's projects and logged hours.  Training is Spark ML's
+    multinomial logistic regression, so it runs on the executors.
+    """
+    data = labelled_clients(t, cfg)
+    auto = F.coalesce(F.col("auto_added"), F.lit(False))
+    model = type_pipeline().fit(data.where(~auto & F.col("label").isNotNull()))
+    return suggested_types(model, data.where(auto))
+
+
 def _max_probability():
     from pyspark.ml.functions import vector_to_array
     return F.array_max(vector_to_array(F.col("probability")))

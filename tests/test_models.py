@@ -1,10 +1,14 @@
-"""The forecast against a direct least-squares fit of each client's zero-filled months."""
+"""Models: the forecast against a direct least-squares fit, the type model on held-out records."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from builders import project, record, tables
 from compare import data_root
 from horaria import catalog as C
+from horaria.config import JobConfig
+from horaria.operators.model import TYPES, labelled_clients, suggested_types, type_pipeline
 
 
 def _month_index(yyyymm: int) -> int:
@@ -36,3 +40,30 @@ def test_forecast_is_the_least_squares_line(spark, scale):
     for k, (hours, mean) in expected.items():
         assert got[k][0] == pytest.approx(hours, rel=1e-9, abs=1e-6), k
         assert got[k][1] == pytest.approx(mean, rel=1e-9, abs=1e-9), k
+
+
+def _client(i, kind, modality, name):
+    # Made-up clients whose hand-set type follows their projects.
+    return [project(10 * i + j, f"Client {i:03d}", name, kind=kind, modality=modality, contract=20 + j)
+            for j in range(1 + i % 3)]
+
+
+def test_type_model_predicts_held_out_types(spark):
+    shapes = {"monthly": ("mantencion", "Mensual", "Soporte"), "package": ("proyecto", "Paquete 30 HRS", "Paquete"),
+              "other": ("proyecto", "Cerrado", "Desarrollo")}
+    projects, registry = [], []
+    for i in range(90):
+        kind = TYPES[i % 3]
+        projects += _client(i, *shapes[kind])
+        registry.append(record(i, f"c{i}", f"Client {i:03d}", type_=kind, auto=False))
+    t = tables(spark, projects=projects, registry=registry)
+    data = labelled_clients(t, JobConfig())
+    # Every third block of three records is held out, so each type is in both parts.
+    block = (F.col("pos") / 3).cast("int") % 3 == 0
+    held_out = data.where(block)
+    model = type_pipeline().fit(data.where(~block))
+    rows = suggested_types(model, held_out).collect()
+    assert len(rows) == 30
+    accuracy = sum(r["suggested_type"] == r["stored_type"] for r in rows) / len(rows)
+    assert accuracy >= 0.9
+    assert all(0.0 < r["confidence"] <= 1.0 for r in rows)
