@@ -80,8 +80,13 @@ def projects_for_clients(projects: DataFrame, names: DataFrame, cfg: JobConfig)
 
 
 def enrich_new_clients(names: DataFrame, projects: DataFrame, cfg: JobConfig) -> DataFrame:
-    """Contract hours and type of each new name, from all its counted projects."""
-    profile = contract_profile(projects_for_clients(projects, names, cfg), cfg)
+    """Contract hours and type of each new name, from all its counted projects.
+
+    The names come from this month's entries, so they are read once: every
+    client's profile is joined to them, rather than first narrowing the
+    projects to the names and then joining the names again.
+    """
+    profile = contract_profile(projects, cfg)
     return names.join(profile, "client", "left").select(
         "client", "contract_hours", F.coalesce("client_type", F.lit("other")).alias("client_type"))
 
