@@ -24,3 +24,21 @@ def test_period_filter_reaches_scan(spark):
     plan = _plan(catalog.client_summary(spark, data_root("sf0.001")))
     assert "PushedFilters: [IsNotNull(date_key), IsNotNull(scenario), GreaterThanOrEqual(date_key,20260201)" in plan
     assert "logged_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+ONE_PASS = HEADLINE + ["registry_changes", "weekly_run_summary", "enrich_new_clients", "hours_forecast",
+                       "monthly_hours_history", "snapshot_drift", "quarantine_time_entries"]
+
+
+@pytest.mark.parametrize("name", ONE_PASS)
+def test_entries_are_scanned_at_most_once(spark, name):
+    # Results that feed several branches (numbering, counts, buckets) are
+    # derived from one reading of the entries, not recomputed per branch.
+    plan = _plan(getattr(catalog, name)(spark, data_root("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "time_entries" in line]
+    assert len(scans) <= 1, name
+
+
+def test_alias_plan_stays_small(spark):
+    plan = _plan(catalog.alias_closure(spark, data_root("sf0.01")))
+    assert plan.count("Exchange") <= 12
