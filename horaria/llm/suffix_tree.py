@@ -1,12 +1,13 @@
 """Language-model scores from a probabilistic suffix tree.
 
-The tree predicts a text symbol by symbol (bytes of its words in lower case, one space between words, a line
-end after the last) from the longest context that it holds. Contexts are of variable length: one is kept if its
+The tree predicts a text symbol by symbol (bytes of its words in lower case, a space after each, a line end after
+the last) from the longest context that it holds. Contexts are of variable length: one is kept if its
 next symbols diverge enough from what the context one symbol shorter predicts. Only contexts with a least share of all symbols
 are considered, so the size of the tree is bounded whatever the size of the corpus, while
 its counts come from all of it.
 
-For scoring, the tree becomes an automaton whose states are the longest known suffixes, and a chunk of text is
+A word's probability mixes how often the corpus has it with how the tree spells it in its context, so that common words
+are known as such and new ones aren't impossible. For scoring, the tree becomes an automaton whose states are the longest known suffixes, and a chunk of text is
 read in many places at once.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -33,7 +35,7 @@ START = b"\n" * DEPTH
 def _stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
     """Symbols of all texts, each after ``START``; where each begins (with the end); and their words."""
     lists = [text.lower().split() for text in texts]
-    lines = [START + b" ".join(words) + b"\n" for words in lists]
+    lines = [START + b" ".join([*words, b"\n"]) for words in lists]
     begins = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
     return np.frombuffer(b"".join(lines), np.uint8), begins, lists
 
@@ -160,43 +162,59 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
     """Scores of every whole text; a null text counts as empty, and repeated rows are scored each.
 
     ``key``; ``n_tokens`` (words and the end); ``n_known`` of them in the counts; ``train_tokens``; ``base_score``, the log10
-    probability from counts of single words with half a count added; ``score``, that of the tree. Words that make
+    probability from counts of single words with half a count added; ``score``, that of counts and tree. Words that make
     up a share of ``common`` or more, so at most 1 / ``common`` words, go to every task; the others are joined.
     """
     words = counted.where("is_word")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.where(F.col("n") >= max(1.0, common * total)).select("code", "n").toArrow()
+    often = words.where(F.col("n") >= common * total).select("code", "n").toArrow()
     codes = often.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
     codes = np.append(codes[order], np.uint64(2**64 - 1))
-    weights = np.append(np.log10(often.column("n").to_numpy()[order] + 0.5), 0.0)
-    has_end = bool(len(order)) and codes[0] == 0
-    end = weights[0] if has_end else log(0.5, 10)
+    times = np.append(often.column("n").to_numpy()[order], 0)
+    # As much weight to the tree as there are different words.
+    weight = max(1, distinct)
     names = ["key", "n_tokens", "n_known", "base", "score", "rare"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "text", CHUNK_BYTES):
             symbols, begins, lists = _stream(texts)
-            sums = np.concatenate(([0.0], np.cumsum(stream_scores(tree, symbols), dtype=np.float64)))
-            scores = sums[begins[1:] - DEPTH] - sums[begins[:-1]]
+            spelled = np.concatenate(([0.0], np.cumsum(stream_scores(tree, symbols), dtype=np.float64)))
             hashes, starts = hash_words(lists)
-            place = np.searchsorted(codes[:-1], hashes)
-            found = codes[place] == hashes
-            base = np.concatenate(([0.0], np.cumsum(np.where(found, weights[place], 0.0))))
-            known = np.concatenate(([0], np.cumsum(found)))
-            rare = pa.ListArray.from_arrays(pa.array((starts - known[starts]).astype(np.int32)), _signed(hashes[~found]))
-            columns = [pa.array(np.diff(starts) + 1), pa.array(np.diff(known[starts]) + has_end),
-                       pa.array(np.diff(base[starts]) + end), pa.array(scores), rare]
+            # Tokens are the words of each text and its end, whose code is 0.
+            starts = starts + np.arange(len(starts))
+            tokens = np.zeros(starts[-1], np.uint64)
+            lengths = np.zeros(starts[-1], np.int64)
+            is_word = np.ones(starts[-1], bool)
+            is_word[starts[1:] - 1] = False
+            tokens[is_word] = hashes
+            lengths[is_word] = np.fromiter(map(len, chain.from_iterable(lists)), np.int64, count=len(hashes))
+            ends = np.cumsum(lengths + 1) + DEPTH * np.repeat(np.arange(len(texts)), np.diff(starts))
+            spelled = spelled[ends] - spelled[ends - lengths - 1]
+            place = np.searchsorted(codes[:-1], tokens)
+            found = codes[place] == tokens
+            n = times[place]
+            whole = lambda values: np.diff(np.concatenate(([0.0], np.cumsum(np.where(found, values, 0.0))))[starts])
+            known = np.concatenate(([0], np.cumsum(found)))[starts]
+            rest = pa.StructArray.from_arrays([_signed(tokens[~found]), pa.array(spelled[~found].astype(np.float32))],
+                                              ["code", "spelled"])
+            columns = [pa.array(np.diff(starts)), pa.array(np.diff(known)), pa.array(whole(np.log10(n + 0.5))),
+                       pa.array(whole(np.log10(n + weight * 10.0 ** spelled))),
+                       pa.ListArray.from_arrays(pa.array((starts - known).astype(np.int32)), rest)]
             yield from pa.table([rows.column("key"), *columns], names=names).to_batches()
 
     kind = docs.schema[key].dataType.simpleString()
     marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<long>")
+        run, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<struct<code: long, spelled: float>>")
     marked = saved(marked.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = marked.select("row", F.explode("rare").alias("code")).join(words.select("code", "n"), "code", "left")
-    rest = rest.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count("n").alias("found"))
+    n = F.coalesce("n", F.lit(0))
+    rest = marked.select("row", F.inline("rare")).join(words.select("code", "n"), "code", "left").groupBy("row").agg(
+        F.sum(F.log10(n + 0.5)).alias("more_base"), F.count("n").alias("more_known"),
+        F.sum(F.log10(n + weight * F.pow(F.lit(10.0), "spelled"))).alias("more_score"))
     scale = log(total + 0.5 * (distinct + 1), 10)
+    sum_of = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
     return marked.join(rest, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        F.col("key").alias(key), "n_tokens", sum_of("n_known", "more_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (sum_of("base", "more_base") - F.col("n_tokens") * scale).alias("base_score"),
+        (sum_of("score", "more_score") - F.col("n_tokens") * log(total + weight, 10)).alias("score"))

@@ -22,7 +22,9 @@ from horaria.llm.tables import saved
 from horaria.llm.words import Remembered, as_bytes
 
 MARKS = bytes(x for x in range(33, 128) if not chr(x).isalnum())
-LEAD = 64
+# Bytes that no word has. They stand before each entry of a dictionary and before each window, so that a short word
+# is matched together with them; a match of its own would cost more than it saves.
+LEAD = bytes(range(1, 9)) + bytes(range(14, 30))
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -44,21 +46,19 @@ class _Distance:
 
     def __init__(self, dictionaries: tuple[bytes, bytes]):
         settings = z.ZstdCompressionParameters(
-            window_log=15, hash_log=12, chain_log=14, search_log=6, min_match=3, target_length=32,
-            strategy=z.STRATEGY_BTULTRA, write_content_size=0, write_checksum=0, write_dict_id=0,
+            window_log=16, hash_log=12, chain_log=16, search_log=8, min_match=4, target_length=64,
+            strategy=z.STRATEGY_BTLAZY2, write_content_size=0, write_checksum=0, write_dict_id=0,
             format=z.FORMAT_ZSTD1_MAGICLESS)
         self._by = []
         for content in dictionaries:
             own = z.ZstdCompressionDict(content, dict_type=z.DICT_TYPE_RAWCONTENT)
             own.precompute_compress(compression_params=settings)
             self._by.append(z.ZstdCompressor(dict_data=own, compression_params=settings))
-        # Text that both dictionaries hold goes first, so that short words are compressed at all.
-        self._lead = dictionaries[1][:LEAD]
         self._plain = Remembered(self._measure)
         self.of = Remembered(lambda word: self._plain[word.translate(None, MARKS)], 1_000_000)
 
     def _measure(self, word: bytes) -> int:
-        toxic, ordinary = (len(c.compress(self._lead + b" " + word + b" ")) for c in self._by)
+        toxic, ordinary = (len(c.compress(LEAD + b" " + word + b" ")) for c in self._by)
         return ordinary - toxic
 
 
@@ -118,16 +118,18 @@ def _telling(toxic: list[bytes], ordinary: list[bytes], least: int = 12, ratio:
 
 def train(toxic: list[bytes], ordinary: list[bytes], size: int = 12_000) -> Model:
     """A model from labelled texts; every second one of each kind only calibrates it."""
-    telling = b"".join(reversed(_telling(toxic[::2], ordinary[::2])))[-4096:]
+    telling = _telling(toxic[::2], ordinary[::2])
+    usual = [b" " + word + b" " for word, _ in _used(ordinary[::2]).most_common(400) if word]
     samples = [b" ".join(words[i:i + 8]) + b" " for text in ordinary[::2]
                for words in [_windows(text)] for i in range(0, len(words), 8)]
     try:
         common = z.train_dictionary(size, samples[:200_000], level=3).as_bytes()
     except z.ZstdError:  # too few samples to choose from
         common = b"".join(samples)[-size:]
-    common = common.rjust(LEAD, b" ")
-    # Both end in as many bytes of their own, so that common text lies equally far away in both.
-    model = Model(common[-LEAD:] + common + telling, common[-LEAD:] + common + bytes(len(telling)))
+    common += b"".join(LEAD + word for word in usual)
+    # Both begin with as many bytes of their own, so that common text lies equally far away in both.
+    own = b"".join(LEAD + part for part in telling)
+    model = Model(own + common, bytes((127,)) * len(own) + common)
     labels = np.array([1.0] * len(toxic[1::2]) + [0.0] * len(ordinary[1::2]))
     if not 0 < labels.sum() < len(labels):
         return Model(model.toxic, model.ordinary, 1, (-2.0, 0.0, 0.0))
