@@ -12,7 +12,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,30 @@ def balanced(sizes: list[int], windows: int) -> list[list[int]]:
     """Indices of ``sizes`` in ``windows`` groups with near-equal sums."""
     if windows == 1 or not sizes:
         return [list(range(len(sizes))), *([] for _ in range(windows - 1))]
-    ticket = count()
-    heap = []
-    for i, size in enumerate(sizes):
-        sums = np.zeros(windows, np.int64)
-        sums[0] = size
-        heap.append((-size, next(ticket), sums, [[i]] + [[]] * (windows - 1)))
+    # Partial partitions are numbered; a number from len(sizes) on is a merged one.
+    heap = [(-size, i, np.array([size] + [0] * (windows - 1))) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
+    merged = []
     while len(heap) > 1:
-        _, _, a, first = heapq.heappop(heap)
-        _, _, b, second = heapq.heappop(heap)
+        _, first, a = heapq.heappop(heap)
+        _, second, b = heapq.heappop(heap)
         sums = a + b[::-1]
         order = np.argsort(-sums, kind="stable")
-        groups = [first[i] + second[windows - 1 - i] for i in order]
         sums = sums[order]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), next(ticket), sums, groups))
-    return heap[0][3]
+        heapq.heappush(heap, (int(sums[-1] - sums[0]), len(sizes) + len(merged), sums))
+        merged.append((first, second, order))
+    groups: list[list[int]] = [[] for _ in range(windows)]
+    waiting = [(heap[0][1], np.arange(windows))]
+    while waiting:
+        at, places = waiting.pop()
+        if at < len(sizes):
+            groups[places[0]].append(at)
+            continue
+        first, second, order = merged[at - len(sizes)]
+        before = np.empty_like(places)
+        before[order] = places
+        waiting += [(first, before), (second, before[::-1])]
+    return groups
 
 
 def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
@@ -53,12 +61,16 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
     full = [[(i, at, capacity)] for i, n in enumerate(lengths) for at in range(0, n - capacity + 1, capacity)]
     rests = [(i, n - n % capacity, n % capacity) for i, n in enumerate(lengths) if n % capacity]
     sizes = [n for _, _, n in rests]
-    windows = -(-sum(sizes) // capacity)
+    total = sum(sizes)
+    windows = -(-total // capacity)
     while windows:
         groups = balanced(sizes, windows)
-        if max(sum(sizes[i] for i in group) for group in groups) <= capacity:
+        most = max(sum(sizes[i] for i in group) for group in groups)
+        if most <= capacity:
             return full + [[rests[i] for i in group] for group in groups if group]
-        windows += 1
+        # As many more as leave room for the imbalance just seen.
+        room = capacity - (most - total // windows)
+        windows = max(windows + 1, -(-total // room) if room > 0 else 0)
     return full
 
 
@@ -68,18 +80,23 @@ class Encoder:
     The tokenizer must drop white space and never join text across it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids = Remembered(self._encode)
+        self._ids: dict[bytes, bytes] = {}
+        self._limit = limit
 
-    def _encode(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids.__getitem__, text.split()))
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        lists = [text.split() for text in texts]
+        if len(self._ids) > self._limit:
+            self._ids.clear()
+        new = list(set(chain.from_iterable(lists)).difference(self._ids))
+        for word, found in zip(new, self._tokenizer.encode_batch_fast([word.decode() for word in new],
+                                                                      add_special_tokens=False)):
+            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(self._ids.__getitem__, words)) for words in lists]
 
 
 _encoders = Remembered(Encoder)
@@ -102,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", tex
         encode = _encoders[path]
         sequence = TaskContext.get().partitionId() << 32
         for rows, texts in chunks(batches, "text", CHUNK_BYTES):
-            ids = [encode(body) + last for body in texts]
+            ids = [body + last for body in encode(texts)]
             out = []
             for pieces in packed([len(x) // 4 for x in ids], capacity):
                 offset = 0

@@ -54,8 +54,8 @@ class _Distance:
             own = z.ZstdCompressionDict(content, dict_type=z.DICT_TYPE_RAWCONTENT)
             own.precompute_compress(compression_params=settings)
             self._by.append(z.ZstdCompressor(dict_data=own, compression_params=settings))
-        self._plain = Remembered(self._measure)
-        self.of = Remembered(lambda word: self._plain[word.translate(None, MARKS)], 1_000_000)
+        self._plain = Remembered(self._measure, 1_500_000)
+        self.of = Remembered(lambda word: self._plain[word.translate(None, MARKS)], 300_000)
 
     def _measure(self, word: bytes) -> int:
         toxic, ordinary = (len(c.compress(LEAD + b" " + word + b" ")) for c in self._by)
