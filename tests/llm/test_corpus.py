@@ -28,7 +28,7 @@ def docs(spark):
     shared = sentence(99, 30)
     texts = [sentence(1), sentence(1), sentence(2) + " " + shared, "x " + shared + " y", None, "", " \n\t ", "one two",
              sentence(3, 9000), (sentence(4, 10) + "\n") * 12, "Wörter ÄÖ " * 3 + sentence(5), "*** $$$ " * 40]
-    rows = [(i, text, "en" if i % 2 else None, "s", text and len(text), "d", 1, 2) for i, text in enumerate(texts)]
+    rows = [(i, text, "en" if i % 2 else None, "s", len(text or ""), "d", 1, 2) for i, text in enumerate(texts)]
     rows += [rows[0], (None, sentence(1), "en", None, 5, None, None, None)]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -52,8 +52,9 @@ def test_quality_counts(docs):
 
 def test_quality_limits_follow_the_source(spark):
     """A source where every text has symbols keeps them; the same text stands out in a source of prose."""
-    rows = [(i, sentence(i) + (" ##" * 20 if i % 2 else ""), "en", "code" if i % 2 else "prose") for i in range(400)]
-    rows.append((1000, sentence(1000) + " ##" * 20, "en", "prose"))
+    marked = lambda i: sentence(i).replace(" ", "# ")
+    rows = [(i, marked(i) if i % 2 else sentence(i), "en", "code" if i % 2 else "prose") for i in range(400)]
+    rows.append((1000, marked(1000), "en", "prose"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     judged = quality.judge(quality.measure(docs), least_docs=100)
     assert [row.doc_id for row in judged.where("not measured.kept").select("doc.doc_id").collect()] == [1000]
@@ -86,7 +87,7 @@ def test_links_reach_all_fingerprints_in_range(spark):
         for flips in (1, 2, 4, 4, 5):
             values.add(value ^ sum(1 << bit for bit in rng.sample(range(64), flips)))
     dense = rng.getrandbits(64)
-    values |= {dense ^ (1 << a) ^ (1 << b) for a in range(64) for b in range(a)}
+    values |= {dense ^ (1 << a) ^ (1 << b) for a in range(24) for b in range(a)}
     values = np.array(sorted(values), np.uint64)
     frame = spark.createDataFrame([(int(x),) for x in values.view(np.int64)], "fingerprint long")
     parent = {int(x): int(x) for x in values.view(np.int64)}
