@@ -371,7 +371,7 @@ def streaming_month_progress(spark, root):
     from horaria.streaming import jobs as J
     t = _t(spark, root)
     ck, out = _stream_folder(spark, "stream-progress")
-    stream = J.entry_stream(spark, root, glob="time_entries.parquet")
+    stream = J.entry_stream(spark, f"{root}/time_entries.parque[t]")
     run = J.start_complete(J.month_progress_stream(stream, t, CFG, AS_OF), ck, out)
     return J.run_to_end(run, spark).select("client_id", "analyst_id", "hours")
 
@@ -380,7 +380,7 @@ def streaming_entry_dedup(spark, root):
     from horaria.schemas import TIME_ENTRIES
     from horaria.streaming import jobs as J
     ck, out = _stream_folder(spark, "stream-dedup")
-    run = J.start_dedup(J.entry_stream(spark, root, glob="time_entries.parquet"), ck, out)
+    run = J.start_dedup(J.entry_stream(spark, f"{root}/time_entries.parque[t]"), ck, out)
     return J.run_to_end(run, spark, TIME_ENTRIES)
 
 
@@ -388,7 +388,7 @@ def streaming_late_entries(spark, root):
     from horaria.streaming import jobs as J
     t = _t(spark, root)
     ck, out = _stream_folder(spark, "stream-late")
-    stream = J.entry_stream(spark, root, glob="time_entries.parquet")
+    stream = J.entry_stream(spark, f"{root}/time_entries.parque[t]")
     run = J.start_complete(J.late_entries_stream(stream, t, CFG), ck, out)
     return J.run_to_end(run, spark).select("month", "client", "late_entries", "late_hours")
 

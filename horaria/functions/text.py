@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -20,11 +21,6 @@ WHITESPACE = (
 
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE) + "]"
 
-# Code point blocks whose precomposed letters are folded to their base letter:
-# Latin-1 Supplement to Latin Extended-B, Greek, Cyrillic and Latin Extended
-# Additional.
-_FOLD_BLOCKS = ((0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1EFF))
-
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space, as Python's strip()."""
@@ -46,13 +42,11 @@ def collapse_ws(col: Column) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Precomposed letters and the base letter of their canonical decomposition.
 
-    Built from the Unicode database rather than listed, so it covers every
-    letter of the blocks above.
+    Built from the Unicode database, so it covers every script.
     """
     src, dst = [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch)[:1] not in ("", "<"):
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if len(base) == 1 and base != ch:
                 src.append(ch)

@@ -228,7 +228,7 @@ def registry_quality_report(registry: DataFrame) -> DataFrame:
         F.when(F.col("name") != F.col("_key"), F.lit("padded_name")),
         F.when(F.col("_names") > 1, F.lit("duplicate_name")),
         F.when(empty_id, F.lit("empty_id")),
-        F.when(~empty_id & ~F.col("id").rlike("^c[1-9][0-9]*$"), F.lit("odd_id")),
+        F.when(~empty_id & ~F.col("id").rlike(r"^c[1-9][0-9]*\z"), F.lit("odd_id")),
         F.when(F.col("_ids") > 1, F.lit("duplicate_id")),
     )
     return (r.select("pos", "id", "name", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")))
