@@ -130,6 +130,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     index = known.select("item", "size", "fingerprint", numbers).select(
         "item", "size", "block", _block(F.col("fingerprint"), F.col("block")).alias("own"), F.explode(flips).alias("flip")
     ).select("item", "size", "block", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+    # Written out, so that the join below goes by its true size and not by that of the items.
+    index = saved(index, "item-index")
     distinct = saved(_contents(windows.groupBy("size", "content").agg(F.first("shingles").alias("shingles"))),
                      "window-fingerprints")
     probes = distinct.select("size", "content", "fingerprint", numbers).select(
