@@ -70,6 +70,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable each document is, learned from four fifths of them by the checksum of their id."""
     docs = read(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    counted = saved(suffix_tree.counts(docs.where(~held_out)), "language-counts")
-    scores = suffix_tree.score(docs, suffix_tree.learn(counted), counted)
+    known = docs.where(~held_out)
+    counted = saved(suffix_tree.counts(known), "language-counts")
+    scores = suffix_tree.score(docs, suffix_tree.learn(known, counted), counted)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,20 +1,19 @@
 """Language-model scores from a probabilistic suffix tree.
 
-The tree predicts a text symbol by symbol (bytes of its words in lower case, a space after each, a line end after
-the last) from the longest context that it holds. Contexts are of variable length: one is kept if its
-next symbols diverge enough from what the context one symbol shorter predicts. Only contexts with a least share of all symbols
-are considered, so the size of the tree is bounded whatever the size of the corpus, while
-its counts come from all of it.
-
-A word's probability mixes how often the corpus has it with how the tree spells it in its context, so that common words
-are known as such and new ones aren't impossible. For scoring, the tree becomes an automaton whose states are the longest known suffixes, and a chunk of text is
-read in many places at once.
+The tree predicts a text word by word. Its symbols are the common words, and the endings of all others, so that it
+knows which kind of word comes next even where the word is rare. Contexts are the last symbols, of variable length: one
+is kept if its next symbols diverge enough from what the context one symbol shorter predicts, and a word is
+predicted from the longest one that is kept. The probability of a rare word among those of its ending comes from how often the
+corpus has it; all words never seen count as one.
+
+Symbols, contexts and successors need a least share of all words, so the size of the tree is bounded whatever
+the size of the corpus. Its counts, and the table of words, come from all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import chain
 from math import log
 
@@ -24,137 +23,164 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horaria.llm.tables import saved
-from horaria.llm.words import chunks, hash_words
+from horaria.llm.words import Remembered, chunks, hash_words
 
-DEPTH = 5
+DEPTH = 2
 CHUNK_BYTES = 4_000_000
-STRIDE = 512
-START = b"\n" * DEPTH
+MARKS = bytes(x for x in range(33, 128) if not chr(x).isalnum())
+LAST = np.iinfo(np.int64).max  # closes each sorted array of keys, so that every search ends at an entry
 
+_ending = Remembered(lambda word: int.from_bytes(word.rstrip(MARKS)[-2:], "big"))
 
-def _stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    """Symbols of all texts, each after ``START``; where each begins (with the end); and their words."""
+
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes and endings of the words of all texts, each with an end (code 0) after its last; and where each text begins."""
     lists = [text.lower().split() for text in texts]
-    lines = [START + b" ".join([*words, b"\n"]) for words in lists]
-    begins = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
-    return np.frombuffer(b"".join(lines), np.uint8), begins, lists
+    hashes, starts = hash_words(lists)
+    starts = starts + np.arange(len(starts))
+    codes, endings = np.zeros(starts[-1], np.int64), np.zeros(starts[-1], np.int64)
+    is_word = np.ones(starts[-1], bool)
+    is_word[starts[1:] - 1] = False
+    codes[is_word] = hashes.view(np.int64)
+    endings[is_word] = np.fromiter(map(_ending.__getitem__, chain.from_iterable(lists)), np.int64, count=len(hashes))
+    return codes, endings, starts
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is or would be in ``keys``, and whether it is there."""
+    at = np.searchsorted(keys[:-1], wanted)
+    return at, keys[at] == wanted
 
 
 def counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each symbol follows each context of ``DEPTH`` symbols, and how often each word occurs.
-
-    Columns ``is_word``, ``code`` and ``n``. A code of symbols has the next one in its lowest byte and older ones
-    above; that of a word is its hash, that of the end of a text 0.
-    """
+    """How often each word occurs: ``code`` (its hash; 0 for the end of a text), ``ending`` and ``n``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches, "text", CHUNK_BYTES):
-            symbols, begins, lists = _stream(texts)
-            codes = np.zeros(len(symbols) - DEPTH, np.uint64)
-            for back in range(DEPTH + 1):
-                codes |= symbols[DEPTH - back:len(symbols) - back].astype(np.uint64) << np.uint64(8 * back)
-            real = np.ones(len(symbols), bool)
-            real[(begins[:-1, None] + np.arange(DEPTH)).ravel()] = False
-            words = np.append(hash_words(lists)[0], np.zeros(len(texts), np.uint64))
-            for is_word, some in ((False, codes[real[DEPTH:]]), (True, words)):
-                code, n = np.unique(some, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), is_word)), _signed(code), pa.array(n)],
-                                                 ["is_word", "code", "n"])
-
-    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "is_word boolean, code long, n long")
-    return found.groupBy("is_word", "code").agg(F.sum("n").alias("n"))
+            codes, endings, _ = _tokens(texts)
+            code, first, n = np.unique(codes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(endings[first]), pa.array(n)], ["code", "ending", "n"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "code long, ending long, n long")
+    return found.groupBy("code").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
-class Tree:
-    """``follow[state, symbol]`` is the next state and ``logp`` the log10 probability of the symbol; ``symbol_of`` maps bytes."""
+class Level:
+    """Contexts of one length. ``gain`` is the log10 of how much likelier than on its own a symbol is in its context;
+    one that isn't among the successors has the gain of the shorter context and ``rest``."""
 
-    symbol_of: np.ndarray
-    follow: np.ndarray
-    logp: np.ndarray
+    contexts: np.ndarray
+    rest: np.ndarray
+    successors: np.ndarray
+    gain: np.ndarray
 
 
-def learn(counted: DataFrame, least_share: float = 5e-5, least_gain: float = 20.0) -> Tree:
-    """The tree of the counts of symbols.
+@dataclass(frozen=True)
+class Tree:
+    """Symbols are 0 for the end of a text, then common ``words``, then endings (``of_ending``); ``share`` is that of each."""
+
+    words: np.ndarray
+    of_word: np.ndarray
+    of_ending: np.ndarray
+    share: np.ndarray
+    levels: list[Level] = field(default_factory=list)
+
+    def symbols(self, codes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at, found = _find(self.words, codes)
+        return np.where(found, self.of_word[at], self.of_ending[endings])
+
+    def contexts(self, symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        """The ``width`` symbols before each as one number; a text begins as after ends."""
+        found = np.zeros(len(symbols), np.int64)
+        since = np.arange(len(symbols)) - np.repeat(starts[:-1], np.diff(starts))
+        for back in range(width, 0, -1):
+            found = found * len(self.share) + np.where(since >= back, np.roll(symbols, back), 0)
+        return found
+
+    def gains(self, contexts: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
+        """The gain of each symbol in the longest context kept; ``contexts`` has those of length 1, 2 and so on."""
+        gains = np.zeros(len(symbols))
+        for level, context in zip(self.levels, contexts):
+            at, found = _find(level.contexts, context)
+            gains += np.where(found, level.rest[at], 0.0)
+            at, found = _find(level.successors, context * len(self.share) + symbols)
+            gains = np.where(found, level.gain[at], gains)
+        return gains
+
+
+def _alphabet(counted: DataFrame, least_share: float) -> Tree:
+    """A tree without contexts."""
+    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = (F.col("n") >= least_share * total) | (F.col("code") == 0)
+    words = counted.where(common).orderBy("code").select("code", "n").toArrow()
+    others = counted.where(~common).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    codes, n = (words.column(name).to_numpy() for name in ("code", "n"))
+    of_word = np.zeros(len(codes) + 1, np.int64)
+    of_word[:-1][codes != 0] = np.arange(1, 1 + (codes != 0).sum())
+    first = int(of_word.max()) + 1  # the symbol of all rare endings
+    ending, times, kinds = (others.column(name).to_numpy() for name in ("ending", "n", "words"))
+    often = times >= least_share * total
+    of_ending = np.full(1 << 16, first)
+    of_ending[ending[often]] = first + 1 + np.arange(often.sum())
+    # As in the base, each word has half a count more.
+    share = np.bincount(np.concatenate((of_word[:-1], of_ending[ending])), np.concatenate((n + 0.5, times + 0.5 * kinds)),
+                        minlength=int(of_ending.max()) + 1)
+    return Tree(np.append(codes, LAST), of_word, of_ending, np.maximum(share, 0.5) / (total + 0.5 * (distinct + 1)))
+
+
+def _successors(docs: DataFrame, tree: Tree, text: str) -> DataFrame:
+    """How often each symbol follows each context one longer than the tree has, if the tree has that context as successor."""
+    width = len(tree.levels) + 1
 
-    A context needs ``least_share`` of all symbols, so at most 1 / ``least_share`` contexts of each length reach the driver.
-    It is kept if it, or a longer one that ends in it, gains ``least_gain`` (log-likelihood) over the next shorter one.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in chunks(batches, "text", CHUNK_BYTES):
+            codes, endings, starts = _tokens(texts)
+            symbols = tree.symbols(codes, endings)
+            context = tree.contexts(symbols, starts, width)
+            code = context * len(tree.share) + symbols
+            if tree.levels:
+                code = code[_find(tree.levels[-1].successors, context)[1]]
+            code, n = np.unique(code, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "code long, n long")
+    return found.groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def learn(docs: DataFrame, counted: DataFrame, text: str = "text", symbol_share: float = 1e-4, least_share: float = 2e-6,
+          least_gain: float = 20.0) -> Tree:
+    """The tree of ``docs``, whose words are ``counted``.
+
+    A word or ending needs ``symbol_share`` of all words to be a symbol, a successor ``least_share`` to be told from the rest,
+    so at most 1 / ``least_share`` successors of each length reach the driver. A context is kept if it gains
+    ``least_gain`` (log-likelihood) over the next shorter one.
     """
-    grams = counted.where("not is_word").select("code", "n")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    widths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("width")
-    masks = F.array(*[F.lit((1 << 8 * width) - 1).cast("long") for width in range(DEPTH + 1)])
-    by = grams.select("n", widths, (F.col("code").bitwiseAND(F.lit(255))).alias("symbol"),
-                      F.shiftrightunsigned("code", 8).alias("context"))
-    by = by.groupBy("width", F.col("context").bitwiseAND(F.get(masks, F.col("width"))).alias("context"), "symbol") \
-           .agg(F.sum("n").alias("n"))
-    kept = by.groupBy("width", "context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("symbol", "n")).alias("next")) \
-             .where(F.col("all") >= least_share * total).toArrow()
-
-    nodes: dict[bytes, dict[int, int]] = {}
-    for width, context, after in zip(*(kept.column(name).to_pylist() for name in ("width", "context", "next"))):
-        # The newest symbol is the lowest byte of the code and the last of the context.
-        nodes[context.to_bytes(8, "big")[8 - width:]] = {x["symbol"]: x["n"] for x in after}
-    nodes.setdefault(b"", {10: 1})
-    alphabet = sorted(set(nodes[b""]) | {10, 32})
-    symbol_of = np.full(256, len(alphabet), np.int32)
-    symbol_of[alphabet] = np.arange(len(alphabet))
-    size = len(alphabet) + 1  # the last one stands for all bytes never seen
-    unseen = 256 - len(alphabet) or 1
-
-    spread: dict[bytes, np.ndarray] = {}
-    gains: set[bytes] = set()
-    for context in sorted(nodes, key=len):
-        after = nodes[context]
-        shorter = spread[context[1:]] if context else np.append(np.full(len(alphabet), 1 / 256), unseen / 256)
-        n = np.zeros(size)
-        n[symbol_of[list(after)]] = list(after.values())
-        # Witten-Bell smoothing: as much weight to the shorter context as there are different next symbols.
-        spread[context] = (n + len(after) * shorter) / (n.sum() + len(after))
-        seen = n > 0
-        if (n[seen] * np.log(spread[context][seen] / shorter[seen])).sum() >= least_gain:
-            gains.update(context[at:] for at in range(len(context) + 1))
-    gains.add(b"")
-
-    # States: the contexts kept and all that lead to them.
-    states = sorted({context[:end] for context in gains for end in range(len(context) + 1)}, key=lambda x: (len(x), x))
-    number = {state: at for at, state in enumerate(states)}
-    follow = np.zeros((len(states), size), np.int32)
-    logp = np.zeros((len(states), size), np.float32)
-    for state, at in number.items():
-        known = next(state[begin:] for begin in range(len(state) + 1) if state[begin:] in gains)
-        logp[at] = np.log10(spread[known])
-        logp[at, -1] -= log(unseen, 10)
-        if state:
-            follow[at] = follow[number[next(state[begin:] for begin in range(1, len(state) + 1) if state[begin:] in number)]]
-        for symbol, column in zip(alphabet, range(size)):
-            to = number.get(state + bytes((symbol,)))
-            if to is not None:
-                follow[at, column] = to
-    return Tree(symbol_of, follow, logp)
-
-
-def stream_scores(tree: Tree, symbols: np.ndarray) -> np.ndarray:
-    """The log10 probability of each symbol after the first ``DEPTH``, given those before it."""
-    coded = tree.symbol_of[symbols]
-    rows = max(1, -(-(len(coded) - DEPTH) // STRIDE))
-    padded = np.zeros(rows * STRIDE + DEPTH, np.int32)
-    padded[:len(coded)] = coded
-    # Each row begins ``DEPTH`` symbols early, which is all that a state remembers.
-    grid = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, STRIDE + DEPTH)[::STRIDE].T)
-    size = tree.follow.shape[1]
-    follow, logp = tree.follow.ravel(), tree.logp.ravel()
-    state = np.zeros(rows, np.int32)
-    out = np.empty((STRIDE, rows), np.float32)
-    for at, column in enumerate(grid):
-        place = state * size + column
-        if at >= DEPTH:
-            np.take(logp, place, out=out[at - DEPTH])
-        state = np.take(follow, place)
-    return out.T.ravel()[:len(coded) - DEPTH]
+    tree = _alphabet(counted, symbol_share)
+    size = len(tree.share)
+    least = max(2.0, least_share * (counted.agg(F.sum("n")).first()[0] or 0))
+    for width in range(1, DEPTH + 1):
+        often = F.col("n") >= least
+        kept = _successors(docs, tree, text).groupBy(F.expr(f"code div {size}").alias("context")).agg(
+            F.sum("n").alias("all"), F.collect_list(F.when(often, F.struct("code", "n"))).alias("next")) \
+            .where("size(next) > 0").orderBy("context").toArrow().combine_chunks()
+        context, total = (kept.column(name).to_numpy() for name in ("context", "all"))
+        lists = kept.column("next").combine_chunks()
+        of = np.repeat(np.arange(len(context)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        code, n = (lists.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("code", "n"))
+        symbol = code % size
+        shorter = tree.gains([context[of] % size ** back for back in range(1, width)], symbol)
+        # Witten-Bell smoothing: what the rare successors had, and as much as there are others, goes to the shorter context.
+        kinds, told = np.bincount(of, minlength=len(context)), np.bincount(of, n, minlength=len(context))
+        rest = (total - told + kinds) / (total + kinds)
+        gain = np.log10(n / (total + kinds)[of] / tree.share[symbol] + rest[of] * 10.0 ** shorter)
+        more = np.bincount(of, n * (gain - shorter), minlength=len(context)) + (total - told) * np.log10(rest)
+        diverge = more * log(10) >= least_gain
+        chosen = diverge[of]
+        order = np.argsort(code[chosen])
+        tree = replace(tree, levels=[*tree.levels, Level(
+            np.append(context[diverge], LAST), np.append(np.log10(rest[diverge]), 0.0),
+            np.append(code[chosen][order], LAST), np.append(gain[chosen][order], 0.0))])
+    return tree
 
 
 def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -162,59 +188,39 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
     """Scores of every whole text; a null text counts as empty, and repeated rows are scored each.
 
     ``key``; ``n_tokens`` (words and the end); ``n_known`` of them in the counts; ``train_tokens``; ``base_score``, the log10
-    probability from counts of single words with half a count added; ``score``, that of counts and tree. Words that make
+    probability from counts of single words with half a count added; ``score``, that of the tree. Words that make
     up a share of ``common`` or more, so at most 1 / ``common`` words, go to every task; the others are joined.
     """
-    words = counted.where("is_word")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.where(F.col("n") >= common * total).select("code", "n").toArrow()
-    codes = often.column("code").to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    codes = np.append(codes[order], np.uint64(2**64 - 1))
-    times = np.append(often.column("n").to_numpy()[order], 0)
-    # As much weight to the tree as there are different words.
-    weight = max(1, distinct)
-    names = ["key", "n_tokens", "n_known", "base", "score", "rare"]
+    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    often = counted.where(F.col("n") >= common * total).orderBy("code").select("code", "n").toArrow()
+    codes = np.append(often.column("code").to_numpy(), LAST)
+    times = np.append(np.log10(often.column("n").to_numpy() + 0.5), 0.0)
+    names = ["key", "n_tokens", "n_known", "base", "gain", "rare"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "text", CHUNK_BYTES):
-            symbols, begins, lists = _stream(texts)
-            spelled = np.concatenate(([0.0], np.cumsum(stream_scores(tree, symbols), dtype=np.float64)))
-            hashes, starts = hash_words(lists)
-            # Tokens are the words of each text and its end, whose code is 0.
-            starts = starts + np.arange(len(starts))
-            tokens = np.zeros(starts[-1], np.uint64)
-            lengths = np.zeros(starts[-1], np.int64)
-            is_word = np.ones(starts[-1], bool)
-            is_word[starts[1:] - 1] = False
-            tokens[is_word] = hashes
-            lengths[is_word] = np.fromiter(map(len, chain.from_iterable(lists)), np.int64, count=len(hashes))
-            ends = np.cumsum(lengths + 1) + DEPTH * np.repeat(np.arange(len(texts)), np.diff(starts))
-            spelled = spelled[ends] - spelled[ends - lengths - 1]
-            place = np.searchsorted(codes[:-1], tokens)
-            found = codes[place] == tokens
-            n = times[place]
-            whole = lambda values: np.diff(np.concatenate(([0.0], np.cumsum(np.where(found, values, 0.0))))[starts])
+            tokens, endings, starts = _tokens(texts)
+            symbols = tree.symbols(tokens, endings)
+            gains = tree.gains([tree.contexts(symbols, starts, width) for width in range(1, DEPTH + 1)], symbols)
+            at, found = _find(codes, tokens)
             known = np.concatenate(([0], np.cumsum(found)))[starts]
-            rest = pa.StructArray.from_arrays([_signed(tokens[~found]), pa.array(spelled[~found].astype(np.float32))],
-                                              ["code", "spelled"])
-            columns = [pa.array(np.diff(starts)), pa.array(np.diff(known)), pa.array(whole(np.log10(n + 0.5))),
-                       pa.array(whole(np.log10(n + weight * 10.0 ** spelled))),
+            rest = pa.StructArray.from_arrays([pa.array(tokens[~found]), pa.array(gains[~found].astype(np.float32))],
+                                              ["code", "gain"])
+            columns = [pa.array(np.diff(starts)), pa.array(np.diff(known)),
+                       *(pa.array(np.add.reduceat(np.where(found, x, 0.0), starts[:-1])) for x in (times[at], gains)),
                        pa.ListArray.from_arrays(pa.array((starts - known).astype(np.int32)), rest)]
             yield from pa.table([rows.column("key"), *columns], names=names).to_batches()
 
     kind = docs.schema[key].dataType.simpleString()
     marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<struct<code: long, spelled: float>>")
+        run, f"key {kind}, n_tokens long, n_known long, base double, gain double, rare array<struct<code: long, gain: float>>")
     marked = saved(marked.withColumn("row", F.monotonically_increasing_id()), "scored")
-    n = F.coalesce("n", F.lit(0))
-    rest = marked.select("row", F.inline("rare")).join(words.select("code", "n"), "code", "left").groupBy("row").agg(
-        F.sum(F.log10(n + 0.5)).alias("more_base"), F.count("n").alias("more_known"),
-        F.sum(F.log10(n + weight * F.pow(F.lit(10.0), "spelled"))).alias("more_score"))
-    scale = log(total + 0.5 * (distinct + 1), 10)
+    rest = marked.select("row", F.inline("rare")).join(counted.select("code", "n"), "code", "left").groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"), F.count("n").alias("more_known"),
+        F.sum(F.when(F.col("n").isNotNull(), F.col("gain"))).alias("more_gain"))
     sum_of = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
+    base = sum_of("base", "more_base") - F.col("n_tokens") * log(total + 0.5 * (distinct + 1), 10)
     return marked.join(rest, "row", "left").select(
         F.col("key").alias(key), "n_tokens", sum_of("n_known", "more_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (sum_of("base", "more_base") - F.col("n_tokens") * scale).alias("base_score"),
-        (sum_of("score", "more_score") - F.col("n_tokens") * log(total + weight, 10)).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + sum_of("gain", "more_gain")).alias("score"))

@@ -222,25 +222,40 @@ def test_toxicity_on_held_out_texts():
 
 def test_suffix_tree_scores(spark, docs):
     rng = random.Random(2)
-    words = [sentence(i, 1) for i in range(300)]
-    train = spark.createDataFrame([(i, " ".join(rng.choices(words, k=50))) for i in range(200)], "doc_id long, text string")
+    # Two made-up languages, and in each every word has few successors.
+    words = [[sentence(i, 1) + end for i in range(k, k + 150)] for k, end in ((0, "ia"), (150, "um"))]
+
+    def text(n):
+        at, out = rng.randrange(150), []
+        for _ in range(50):
+            out.append(words[n % 2][at])
+            at = (at * 7 + rng.randrange(5)) % 150
+        return " ".join(out)
+
+    both = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    train = both.where("doc_id < 300")
     counted = suffix_tree.counts(train).persist()
-    tree = suffix_tree.learn(counted)
-    # All next symbols of a state, those never seen included, have probability 1 together.
-    unseen = 256 - (tree.logp.shape[1] - 1)
-    total = (10.0 ** tree.logp[:, :-1]).sum(axis=1) + unseen * 10.0 ** tree.logp[:, -1]
-    assert np.allclose(total, 1, atol=1e-3)
+    tree = suffix_tree.learn(train, counted)
+    size = len(tree.share)
+    symbols = np.arange(size)
+    for context in [*tree.levels[0].contexts[:-1], *tree.levels[1].contexts[:20]]:
+        gains = tree.gains([np.full(size, context % size), np.full(size, context)], symbols)
+        assert (tree.share * 10.0 ** gains).sum() == pytest.approx(1, abs=1e-3)
     seen = Counter(word for row in train.collect() for word in [*row.text.split(), None])
+    n = sum(seen.values())
     scores = suffix_tree.score(docs, tree, counted).collect()
     assert len(scores) == docs.count()
     known = {key: body for key, body in texts_of(docs)}
-    n = sum(seen.values())
     for row in scores:
         tokens = [*(word.decode().lower() for word in known[row.doc_id]), None]
         base = sum(np.log10((seen[token] + 0.5) / (n + 0.5 * (len(seen) + 1))) for token in tokens)
         assert row.n_tokens == len(tokens) and row.base_score == pytest.approx(base) and row.score < 0
-    likely = suffix_tree.score(train.limit(5), tree, counted).selectExpr("avg(score / n_tokens)").first()[0]
-    assert likely > -3 > np.mean([row.score / row.n_tokens for row in scores if row.doc_id in (0, 8)])
+    held_out = suffix_tree.score(both.where("doc_id >= 300"), tree, counted).collect()
+    assert all(row.score > row.base_score + 0.5 * row.n_tokens for row in held_out)
+    # Without any text to learn from, only the end of a text is a symbol.
+    none = train.limit(0)
+    blank = suffix_tree.score(docs, suffix_tree.learn(none, suffix_tree.counts(none)), suffix_tree.counts(none)).collect()
+    assert len(blank) == docs.count() and all(row.n_known == row.train_tokens == 0 for row in blank)
 
 
 def test_url_lists(spark):
