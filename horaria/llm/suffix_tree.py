@@ -19,31 +19,40 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horaria.llm.tables import saved
-from horaria.llm.words import Remembered, chunks, hash_words
+from horaria.llm.words import Remembered, chunks
 
 DEPTH = 2
 CHUNK_BYTES = 4_000_000
 MARKS = bytes(x for x in range(33, 128) if not chr(x).isalnum())
 LAST = np.iinfo(np.int64).max  # closes each sorted array of keys, so that every search ends at an entry
 
-_ending = Remembered(lambda word: int.from_bytes(word.rstrip(MARKS)[-2:], "big"))
 
+def _code_of(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) & ~0xFFFF | int.from_bytes(word.rstrip(MARKS)[-2:], "big")
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes and endings of the words of all texts, each with an end (code 0) after its last; and where each text begins."""
+
+_codes = Remembered(_code_of, 800_000)
+
+
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of all texts, each with an end (code 0) after its last; and where each text begins.
+
+    The last 16 bits of a word's code are its ending, the others a hash.
+    """
     lists = [text.lower().split() for text in texts]
-    hashes, starts = hash_words(lists)
-    starts = starts + np.arange(len(starts))
-    codes, endings = np.zeros(starts[-1], np.int64), np.zeros(starts[-1], np.int64)
+    starts = np.zeros(len(lists) + 1, np.int64)
+    np.cumsum([len(words) + 1 for words in lists], out=starts[1:])
+    codes = np.zeros(starts[-1], np.int64)
     is_word = np.ones(starts[-1], bool)
     is_word[starts[1:] - 1] = False
-    codes[is_word] = hashes.view(np.int64)
-    endings[is_word] = np.fromiter(map(_ending.__getitem__, chain.from_iterable(lists)), np.int64, count=len(hashes))
-    return codes, endings, starts
+    found = map(_codes.__getitem__, chain.from_iterable(lists))
+    codes[is_word] = np.fromiter(found, np.uint64, count=int(starts[-1]) - len(lists)).view(np.int64)
+    return codes, starts
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,15 +62,14 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs: ``code`` (its hash; 0 for the end of a text), ``ending`` and ``n``."""
+    """How often each word occurs: ``code`` (0 is the end of a text) and ``n``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches, "text", CHUNK_BYTES):
-            codes, endings, _ = _tokens(texts)
-            code, first, n = np.unique(codes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(endings[first]), pa.array(n)], ["code", "ending", "n"])
+            code, n = np.unique(_tokens(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
 
-    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "code long, ending long, n long")
-    return found.groupBy("code").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "code long, n long")
+    return found.groupBy("code").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -85,9 +93,9 @@ class Tree:
     share: np.ndarray
     levels: list[Level] = field(default_factory=list)
 
-    def symbols(self, codes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    def symbols(self, codes: np.ndarray) -> np.ndarray:
         at, found = _find(self.words, codes)
-        return np.where(found, self.of_word[at], self.of_ending[endings])
+        return np.where(found, self.of_word[at], self.of_ending[codes & 0xFFFF])
 
     def contexts(self, symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """The ``width`` symbols before each as one number; a text begins as after ends."""
@@ -113,7 +121,8 @@ def _alphabet(counted: DataFrame, least_share: float) -> Tree:
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = (F.col("n") >= least_share * total) | (F.col("code") == 0)
     words = counted.where(common).orderBy("code").select("code", "n").toArrow()
-    others = counted.where(~common).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    ending = F.col("code").bitwiseAND(F.lit(0xFFFF)).alias("ending")
+    others = counted.where(~common).groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     codes, n = (words.column(name).to_numpy() for name in ("code", "n"))
     of_word = np.zeros(len(codes) + 1, np.int64)
     of_word[:-1][codes != 0] = np.arange(1, 1 + (codes != 0).sum())
@@ -134,8 +143,8 @@ def _successors(docs: DataFrame, tree: Tree, text: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches, "text", CHUNK_BYTES):
-            codes, endings, starts = _tokens(texts)
-            symbols = tree.symbols(codes, endings)
+            codes, starts = _tokens(texts)
+            symbols = tree.symbols(codes)
             context = tree.contexts(symbols, starts, width)
             code = context * len(tree.share) + symbols
             if tree.levels:
@@ -199,8 +208,8 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "text", CHUNK_BYTES):
-            tokens, endings, starts = _tokens(texts)
-            symbols = tree.symbols(tokens, endings)
+            tokens, starts = _tokens(texts)
+            symbols = tree.symbols(tokens)
             gains = tree.gains([tree.contexts(symbols, starts, width) for width in range(1, DEPTH + 1)], symbols)
             at, found = _find(codes, tokens)
             known = np.concatenate(([0], np.cumsum(found)))[starts]
