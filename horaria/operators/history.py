@@ -97,6 +97,13 @@ def _month_range(first: str, last: str) -> tuple[int, int]:
     return idx(first), idx(last)
 
 
+def _key_bounds(first_idx: int, last_idx: int) -> tuple[int, int]:
+    """Integer date keys that enclose the months, so that the scan can skip all others."""
+    def key(idx: int, day: int) -> int:
+        return (idx // 12 * 100 + idx % 12 + 1) * 100 + day
+    return key(first_idx, 1), key(last_idx, 31)
+
+
 def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_run: str) -> DataFrame:
     """Every run month's client summary, as the monthly job would have computed it then.
 
@@ -107,7 +114,7 @@ def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_ru
     """
     lo_idx, hi_idx = _month_range(first_run, last_run)
     n = cfg.months
-    e = counted_entries(t, None, None, [cfg.scenario], _COLS)
+    e = counted_entries(t, *_key_bounds(lo_idx - n, hi_idx - 1), [cfg.scenario], _COLS)
     yyyymm = (F.col("date_key") / 100).cast("int")
     clamped = (yyyymm / 100).cast("int") * 100 + F.least(F.greatest(yyyymm % 100, F.lit(1)), F.lit(12))
     nominal = month_index(clamped)
@@ -127,7 +134,7 @@ def monthly_progress_backfill(t: Tables, cfg: JobConfig, first: str, last: str,
                               registry: DataFrame | None = None) -> DataFrame:
     """Every month's weekly-job progress, recomputed with the registry as given."""
     lo_idx, hi_idx = _month_range(first, last)
-    e = counted_entries(t, None, None, [cfg.scenario], _COLS)
+    e = counted_entries(t, *_key_bounds(lo_idx, hi_idx), [cfg.scenario], _COLS)
     e = e.where(is_calendar_key(F.col("date_key"))).withColumn("month_i", (F.col("date_key") / 100).cast("int"))
     e = e.where(month_index(F.col("month_i")).between(lo_idx, hi_idx))
     pairs = pair_rollup(e, ["month_i"])

@@ -26,6 +26,13 @@ def test_period_filter_reaches_scan(spark):
     assert "logged_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+@pytest.mark.parametrize("name", ["trailing_average_backfill", "monthly_progress_backfill", "snapshot_drift"])
+def test_month_range_reaches_scan(spark, name):
+    # A plan's text shows only the first of the pushed filters.
+    pushed = _plan(getattr(catalog, name)(spark, data_root("sf0.001"))).split("PushedFilters: ")[1:]
+    assert any("GreaterThanOrEqual(date_key," in part.split("ReadSchema")[0] for part in pushed)
+
+
 ONE_PASS = HEADLINE + ["registry_changes", "weekly_run_summary", "enrich_new_clients", "hours_forecast",
                        "monthly_hours_history", "snapshot_drift", "quarantine_time_entries"]
 
