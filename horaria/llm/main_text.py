@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horaria.llm.tables import saved
+from horaria.llm.words import Remembered
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -49,11 +50,21 @@ def _is_aside(name: str, rest: str, inside: bool) -> bool:
     return not ASIDE_NAMES.isdisjoint(words)
 
 
-def parse(html: str) -> tuple[list[tuple[str, str, bool, bool]], Counter]:
+def _token(path: int, text: str) -> int:
+    value = xxhash.xxh64_intdigest(f"{path}\n{' '.join(text.split())}")
+    return value - (1 << 64) if value >> 63 else value
+
+
+# A path is the hash of the outer path and a tag, so that it is as short at any depth.
+_paths = Remembered(lambda step: _token(*step))
+
+
+def parse(html: str) -> tuple[list[tuple[str, int, bool, bool]], Counter]:
     """Text runs of a page as (text, path, in an article, aside), a None text ending a block; and its tags by path."""
     runs: list = []
     tags: Counter = Counter()
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    open_tags: Counter = Counter()
     at = 0
     for token in TOKEN.finditer(html):
         _, path, inside, aside = stack[-1]
@@ -68,29 +79,25 @@ def parse(html: str) -> tuple[list[tuple[str, str, bool, bool]], Counter]:
         if name in VOID:
             continue
         if token["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            closed = "" if open_tags[name] else name
+            while closed != name:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
             continue
         if name == "p" and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
             stack.pop()
+            open_tags[name] -= 1
             _, path, inside, aside = stack[-1]
-        path = f"{path}/{name}"
+        path = _paths[path, name]
         tags[path] += 1
-        if len(stack) < 200:
-            stack.append((name, path, inside or name in ("article", "main"),
-                          aside or _is_aside(name, token["rest"], inside)))
+        open_tags[name] += 1
+        stack.append((name, path, inside or name in ("article", "main"),
+                      aside or _is_aside(name, token["rest"], inside)))
     if at < len(html):
         runs.append((html[at:], stack[-1][1], stack[-1][2], stack[-1][3]))
     return runs, tags
 
 
-def _token(path: str, text: str = "") -> int:
-    value = xxhash.xxh64_intdigest(f"{path}\n{' '.join(text.split())}")
-    return value - (1 << 64) if value >> 63 else value
-
-
 def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> DataFrame:
     """``host`` and ``fixed``: hashes of the texts of its template. ``pages`` has ``host`` and ``html``.
 
@@ -103,11 +110,11 @@ def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> Dat
             out: list = [[] for _ in names]
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 html = html or ""
-                page = _token(html)
+                page = _token(0, html)
                 runs, tags = parse(html)
                 texts = Counter(_token(path, text) for text, path, _, _ in runs if text and not text.isspace())
                 # The page itself is token 0, once on each.
-                found = [(0, 1, True), *((_token(path), n, True) for path, n in tags.items()),
+                found = [(0, 1, True), *((path, n, True) for path, n in tags.items()),
                          *((token, n, False) for token, n in texts.items())]
                 for column, values in zip(out, ([host] * len(found), [page] * len(found), *zip(*found))):
                     column.extend(values)
@@ -130,7 +137,7 @@ def main_text(html: str, fixed: frozenset[int] = frozenset()) -> str:
     runs, _ = parse(html)
     within = any(text and not text.isspace() and inside and not aside for text, _, inside, aside in runs)
     blocks, now = [], []
-    for text, path, inside, aside in [*runs, (None, "", False, False)]:
+    for text, path, inside, aside in [*runs, (None, 0, False, False)]:
         if text is None:
             blocks.append(" ".join(unescape("".join(now)).split()))
             now = []

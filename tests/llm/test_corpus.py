@@ -192,6 +192,12 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("plain & simple") == "plain & simple"
 
 
+def test_deeply_nested_pages():
+    """End tags close the elements that they belong to at any depth."""
+    deep = "<div>" * 250 + "inner<aside>advert</aside>" + "</div>" * 250
+    assert main_text.main_text(f"<div><article><p>first</p>{deep}<p>last</p></article></div>after") == "first\ninner\nlast"
+
+
 def test_template_text_is_dropped(spark):
     """Text that every page of a host has is part of its template; a passage that half of them share isn't."""
     rows = [(i, f"http://h.example/{i}", f"<body><article><p>Read in two minutes</p><p>{sentence(i % 5)}</p><p>{i}</p></article>")
