@@ -32,7 +32,7 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
-# Elements that are never main text, and words of class, id or role that say the same of others.
+# Elements that are never main text, and values of class, id or role that say the same of others, alone or joined ("cookie-notice").
 ASIDE = frozenset("nav footer aside form button select dialog menu head figure".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -41,13 +41,20 @@ ASIDE_NAMES = frozenset(
     "sponsored subscribe toolbar widget".split())
 
 
-def _is_aside(name: str, rest: str, inside: bool) -> bool:
+def _says_aside(names: str) -> bool:
+    return any(words and ASIDE_NAMES.issuperset(words) for words in (re.findall("[a-z]+", name) for name in names.split()))
+
+
+_named_aside = Remembered(_says_aside)
+
+
+def _is_aside(name: str, rest: str, inside: bool, nested: bool) -> bool:
+    """Whether an element looks like a menu, notice and the like; ``nested`` if it is in an article."""
+    if name in ("html", "body", "main") or name == "article" and not nested:
+        return False
     if name in ASIDE or name == "header" and not inside:
         return True
-    if "=" not in rest:
-        return False
-    words = re.split(r"[^a-z]+", " ".join("".join(found) for found in NAMED.findall(rest)).lower())
-    return not ASIDE_NAMES.isdisjoint(words)
+    return "=" in rest and any(_named_aside["".join(found).lower()] for found in NAMED.findall(rest))
 
 
 def _token(path: int, text: str) -> int:
@@ -59,23 +66,25 @@ def _token(path: int, text: str) -> int:
 _paths = Remembered(lambda step: _token(*step))
 
 
-def parse(html: str) -> tuple[list[tuple[str, int, bool, bool]], Counter]:
-    """Text runs of a page as (text, path, in an article, aside), a None text ending a block; and its tags by path."""
+def parse(html: str) -> tuple[list[tuple[str, int, bool]], Counter]:
+    """Text runs of a page as (text, path, in the main text), a None text ending a block; and its tags by path."""
     runs: list = []
     tags: Counter = Counter()
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Outermost articles and asides are numbered from 1; of each, the aside around it.
+    articles, asides, forms = [0], [0], set()
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
     open_tags: Counter = Counter()
     at = 0
     for token in TOKEN.finditer(html):
-        _, path, inside, aside = stack[-1]
+        _, path, article, aside = stack[-1]
         if token.start() > at:
-            runs.append((html[at:token.start()], path, inside, aside))
+            runs.append((html[at:token.start()], path, article, aside))
         at = token.end()
         name = (token["name"] or "").lower()
         if not name:
             continue
         if name not in INLINE:
-            runs.append((None, path, inside, aside))
+            runs.append((None, path, article, aside))
         if name in VOID:
             continue
         if token["end"]:
@@ -87,15 +96,47 @@ def parse(html: str) -> tuple[list[tuple[str, int, bool, bool]], Counter]:
         if name == "p" and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
             stack.pop()
             open_tags[name] -= 1
-            _, path, inside, aside = stack[-1]
+            _, path, article, aside = stack[-1]
         path = _paths[path, name]
         tags[path] += 1
+        if _is_aside(name, token["rest"], article > 0, open_tags["article"] > 0):
+            asides.append(aside)
+            aside = len(asides) - 1
+            if name == "form":
+                forms.add(aside)
+        if not article and name in ("article", "main"):
+            articles.append(aside)
+            article = len(articles) - 1
         open_tags[name] += 1
-        stack.append((name, path, inside or name in ("article", "main"),
-                      aside or _is_aside(name, token["rest"], inside)))
+        stack.append((name, path, article, aside))
     if at < len(html):
-        runs.append((html[at:], stack[-1][1], stack[-1][2], stack[-1][3]))
-    return runs, tags
+        runs.append((html[at:], *stack[-1][1:]))
+    within, outside = _main_part(runs, articles, asides, forms)
+    return [(text, path, aside in outside and (article > 0 or not within)) for text, path, article, aside in runs], tags
+
+
+def _main_part(runs: list, articles: list[int], asides: list[int], forms: set[int]) -> tuple[bool, set[int]]:
+    """Whether the main text is in articles only, and the asides that are none because they hold it (and 0).
+
+    Those are the ones around the longest article, or the longest form of a page without articles, if no article is
+    outside of asides and less text is.
+    """
+    sizes: Counter = Counter()
+    for text, _, article, aside in runs:
+        if text and not text.isspace():
+            sizes[article, aside] += len(text)
+    if any(article and not aside for article, aside in sizes):
+        return True, {0}
+    held = {(article, aside): n for (article, aside), n in sizes.items()
+            if (aside == articles[article] if article else aside in forms)}
+    article, aside = max(held, key=lambda part: (part[0] > 0, held[part]), default=(0, 0))
+    if held.get((article, aside), 0) <= sizes[0, 0]:
+        return False, {0}
+    around = {0}
+    while aside:
+        around.add(aside)
+        aside = asides[aside]
+    return article > 0, around
 
 
 def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> DataFrame:
@@ -112,7 +153,7 @@ def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> Dat
                 html = html or ""
                 page = _token(0, html)
                 runs, tags = parse(html)
-                texts = Counter(_token(path, text) for text, path, _, _ in runs if text and not text.isspace())
+                texts = Counter(_token(path, text) for text, path, _ in runs if text and not text.isspace())
                 # The page itself is token 0, once on each.
                 found = [(0, 1, True), *((path, n, True) for path, n in tags.items()),
                          *((token, n, False) for token, n in texts.items())]
@@ -135,13 +176,12 @@ def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> Dat
 def main_text(html: str, fixed: frozenset[int] = frozenset()) -> str:
     """The main text of one page: its article if it has one, else all that isn't aside."""
     runs, _ = parse(html)
-    within = any(text and not text.isspace() and inside and not aside for text, _, inside, aside in runs)
     blocks, now = [], []
-    for text, path, inside, aside in [*runs, (None, 0, False, False)]:
+    for text, path, is_main in [*runs, (None, 0, False)]:
         if text is None:
             blocks.append(" ".join(unescape("".join(now)).split()))
             now = []
-        elif not aside and (inside or not within) and (not fixed or _token(path, text) not in fixed):
+        elif is_main and (not fixed or _token(path, text) not in fixed):
             now.append(text)
     return "\n".join(block for block in blocks if block)
 

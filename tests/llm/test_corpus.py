@@ -192,6 +192,17 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("plain & simple") == "plain & simple"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar"><article>text</article><div class="sidebar">more</div>',
+    '<body class="search"><div class="cookie-notice">We use cookies</div><p>text</p>',
+    '<nav>menu</nav><article class="post comments-open share">text<article class="comment">reader</article></article>',
+    '<form action="/"><nav>menu</nav><main>text</main></form>', "<a>Go</a><form><nav>menu</nav><p>text</p></form>",
+    '<div class="widget"><div class="ad">advert</div><article>text</article></div>ad',
+    '<div>text</div><div id="comments"><article>me</article></div>'])
+def test_what_looks_like_an_aside_but_holds_the_article(page):
+    assert main_text.main_text(page).removeprefix("Go\n") == "text"
+
+
 def test_deeply_nested_pages():
     """End tags close the elements that they belong to at any depth."""
     deep = "<div>" * 250 + "inner<aside>advert</aside>" + "</div>" * 250
