@@ -139,35 +139,43 @@ def _main_part(runs: list, articles: list[int], asides: list[int], forms: set[in
     return article > 0, around
 
 
-def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8) -> DataFrame:
+def _article(runs: list) -> int:
+    """What tells the main text of a page from others. Copies of an article that differ in a counter have the same."""
+    return _token(0, re.sub(r"[\d\s]+", "", "".join(text for text, _, is_main in runs if text and is_main)))
+
+
+def templates(pages: DataFrame, share: float = 0.6, least_pages: int = 8, least_articles: int = 4) -> DataFrame:
     """``host`` and ``fixed``: hashes of the texts of its template. ``pages`` has ``host`` and ``html``.
 
-    A class must span ``share`` of the host's different pages, and ``least_pages`` at least; so a host has at
-    most 1 / ``share`` times as many fixed texts as a page has texts. Equal pages count once.
+    A class must span ``share`` of the host's different articles, ``least_articles`` and ``least_pages`` at least.
+    Pages with copies of an article weigh as one, so that the article can't become the template. Equal pages count once.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "page", "token", "n", "is_tag"]
+        names = ["host", "article", "page", "token", "n", "is_tag"]
         for batch in batches:
             out: list = [[] for _ in names]
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 html = html or ""
                 page = _token(0, html)
                 runs, tags = parse(html)
+                article = _article(runs)
                 texts = Counter(_token(path, text) for text, path, _ in runs if text and not text.isspace())
                 # The page itself is token 0, once on each.
                 found = [(0, 1, True), *((path, n, True) for path, n in tags.items()),
                          *((token, n, False) for token, n in texts.items())]
-                for column, values in zip(out, ([host] * len(found), [page] * len(found), *zip(*found))):
+                for column, values in zip(out, ([host] * len(found), [article] * len(found), [page] * len(found), *zip(*found))):
                     column.extend(values)
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out, kinds)], names)
 
-    tokens = pages.select("host", "html").mapInArrow(run, "host string, page long, token long, n long, is_tag boolean")
-    tokens = tokens.groupBy("host", "page", "token", "is_tag").agg(F.max("n").alias("n"))
+    tokens = pages.select("host", "html").mapInArrow(
+        run, "host string, article long, page long, token long, n long, is_tag boolean")
+    tokens = tokens.groupBy("host", "article", "token", "is_tag").agg(F.max("n").alias("n"), F.countDistinct("page").alias("pages"))
     vectors = saved(tokens.groupBy("host", "token", "is_tag").agg(
-        F.count("*").alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")), "occurrences")
-    hosts = vectors.where("token = 0 and is_tag").select("host", F.col("pages").alias("all"))
-    wide = vectors.join(hosts, "host").where((F.col("pages") >= share * F.col("all")) & (F.col("pages") >= least_pages))
+        F.count("*").alias("articles"), F.sum("pages").alias("pages"), F.sum(F.xxhash64("article", "n").cast("decimal(38,0)")).alias("vector")), "occurrences")
+    hosts = vectors.where("token = 0 and is_tag").select("host", F.col("articles").alias("all"))
+    wide = vectors.join(hosts, "host").where(
+        (F.col("articles") >= share * F.col("all")) & (F.col("articles") >= least_articles) & (F.col("pages") >= least_pages))
     classes = wide.groupBy("host", "vector").agg(
         F.max("is_tag").alias("has_tags"), F.collect_list(F.when(~F.col("is_tag"), F.col("token"))).alias("texts"))
     return classes.where("has_tags and size(texts) > 0").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))

@@ -218,6 +218,14 @@ def test_template_text_is_dropped(spark):
     assert texts[7] == sentence(2) + "\n7" and texts[100] == "" and texts[101] == "Read in two minutes"
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    """Pages with one article and different menus, adverts and counters keep its text."""
+    rows = [(i, f"http://h.example/{i}", f"<nav>{sentence(i, 3)}</nav><article><p>{sentence(1)}</p><p>{sentence(2)}</p>"
+             f"<div class='ad'>{sentence(50 + i)}</div><p>{i} views</p></article>") for i in range(12)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"{sentence(1)}\n{sentence(2)}\n{i} views" for i in range(12)}
+
+
 def test_toxicity_on_held_out_texts():
     """Made-up insults in made-up prose; half of the texts are never seen in training."""
     rng = random.Random(5)
