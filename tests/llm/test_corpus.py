@@ -218,6 +218,22 @@ def test_template_text_is_dropped(spark):
     assert texts[7] == sentence(2) + "\n7" and texts[100] == "" and texts[101] == "Read in two minutes"
 
 
+def test_template_has_an_order_and_slots(spark):
+    """A text is dropped only in its place in the template, not where a page says the same or where the order is free."""
+    free = ["<h2>One</h2>", "<h3>Two</h3>", "<h4>Three</h4>"]
+    rows = [(i, "http://h.example", f"<body><article><h1>News</h1><div>{sentence(i)}</div>{''.join(free[i % 3:] + free[:i % 3])}"
+             "</article><footer>end</footer></body>") for i in range(12)]
+    rows.append((12, "http://h.example", f"<body><article><div>{sentence(12)}</div><h1>News</h1></article></body>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {row.page_id: row.text for row in main_text.extract(pages).collect()}
+    assert texts[1] == f"{sentence(1)}\nTwo\nThree\nOne"
+    assert texts[12] == f"{sentence(12)}\nNews"
+    nested = main_text._layout([2, 4, 6, -6, 6, -6, 8, -4, -2], [[-2, 2, 8], [6, -6], [4, -4]])
+    assert nested == [(0, (2, 8, -2)), (2, (6, -6))]
+    template = main_text.Template([(0, [2, 3, 5, -2]), (3, [4, 7, -4])])
+    assert template.slots([2, 3, 4, 7, -4, 7, 3, 5, 4, -2]) == [False] * 5 + [True, True, False, True, False]
+
+
 def test_copies_of_an_article_are_no_template(spark):
     """Pages with one article and different menus, adverts and counters keep its text."""
     rows = [(i, f"http://h.example/{i}", f"<nav>{sentence(i, 3)}</nav><article><p>{sentence(1)}</p><p>{sentence(2)}</p>"
