@@ -6,8 +6,8 @@ is kept if its next symbols diverge enough from what the context one symbol shor
 predicted from the longest one that is kept. The probability of a rare word among those of its ending comes from how often the
 corpus has it; all words never seen count as one.
 
-Symbols, contexts and successors need a least share of all words, so the size of the tree is bounded whatever
-the size of the corpus. Its counts, and the table of words, come from all of it.
+Contexts and successors need a fixed least count, so the tree grows with the corpus. It is a table; its common entries
+also go to every task, where most lookups end. A bitmap of fixed size tells which others can be in the table, and those are joined.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horaria.llm.tables import saved
-from horaria.llm.words import Remembered, chunks
+from horaria.llm.words import Remembered, chunks, mixed
 
 DEPTH = 2
+MARK_BITS = 27  # the bitmap of rarer entries has 2**27 bits, 16 MB
 CHUNK_BYTES = 4_000_000
+KINDS = 2 * DEPTH  # contexts and successors of each length have keys of their own
 MARKS = bytes(x for x in range(33, 128) if not chr(x).isalnum())
 LAST = np.iinfo(np.int64).max  # closes each sorted array of keys, so that every search ends at an entry
 
@@ -74,8 +76,8 @@ def counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Level:
-    """Contexts of one length. ``gain`` is the log10 of how much likelier than on its own a symbol is in its context;
-    one that isn't among the successors has the gain of the shorter context and ``rest``."""
+    """Common contexts of one length. The log10 of how much likelier than on its own a symbol is in its context is the sum of ``rest``
+    of the context, ``gain`` of the symbol if it is a successor there, and the same of all shorter contexts."""
 
     contexts: np.ndarray
     rest: np.ndarray
@@ -85,13 +87,27 @@ class Level:
 
 @dataclass(frozen=True)
 class Tree:
-    """Symbols are 0 for the end of a text, then common ``words``, then endings (``of_ending``); ``share`` is that of each."""
+    """Symbols are 0 for the end of a text, then common ``words``, then endings (``of_ending``); ``share`` is that of each.
+
+    ``table`` has all contexts and successors: ``key``, ``gain`` and ``n``. ``marks`` is the bitmap of those that ``levels`` lacks,
+    which occur less than ``often``.
+    """
 
     words: np.ndarray
     of_word: np.ndarray
     of_ending: np.ndarray
     share: np.ndarray
     levels: list[Level] = field(default_factory=list)
+    marks: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    table: DataFrame | None = None
+    often: float = 0.0
+
+    def marked(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the table can have each key as a rarer entry."""
+        if not len(self.marks):
+            return np.zeros(len(keys), bool)
+        slot, bit = _slots(keys)
+        return self.marks[slot] & bit != 0
 
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         at, found = _find(self.words, codes)
@@ -105,21 +121,31 @@ class Tree:
             found = found * len(self.share) + np.where(since >= back, np.roll(symbols, back), 0)
         return found
 
+    def lookups(self, contexts: list[np.ndarray], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For contexts and successors of each length: the keys, their gains, and which of them the table may have instead."""
+        for number, (level, context) in enumerate(zip(self.levels, contexts)):
+            for kind, known, gain, codes in ((0, level.contexts, level.rest, context),
+                                             (1, level.successors, level.gain, context * len(self.share) + symbols)):
+                at, found = _find(known, codes)
+                keys = codes * KINDS + 2 * number + kind
+                yield keys, np.where(found, gain[at], 0.0), ~found & self.marked(keys)
+
     def gains(self, contexts: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
-        """The gain of each symbol in the longest context kept; ``contexts`` has those of length 1, 2 and so on."""
-        gains = np.zeros(len(symbols))
-        for level, context in zip(self.levels, contexts):
-            at, found = _find(level.contexts, context)
-            gains += np.where(found, level.rest[at], 0.0)
-            at, found = _find(level.successors, context * len(self.share) + symbols)
-            gains = np.where(found, level.gain[at], gains)
-        return gains
+        """The gain of each symbol by the common entries; ``contexts`` has those of length 1, 2 and so on."""
+        return sum((gain for _, gain, _ in self.lookups(contexts, symbols)), np.zeros(len(symbols)))
+
 
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in the bitmap: number of its word, and its bit there."""
+    places = mixed(keys.view(np.uint64)) >> np.uint64(64 - MARK_BITS)
+    return (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63))
 
-def _alphabet(counted: DataFrame, least_share: float) -> Tree:
+
+def _alphabet(counted: DataFrame, least_share: float, enough: int) -> Tree:
     """A tree without contexts."""
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = (F.col("n") >= least_share * total) | (F.col("code") == 0)
+    least = min(least_share * total, enough)
+    common = (F.col("n") >= least) | (F.col("code") == 0)
     words = counted.where(common).orderBy("code").select("code", "n").toArrow()
     ending = F.col("code").bitwiseAND(F.lit(0xFFFF)).alias("ending")
     others = counted.where(~common).groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
@@ -128,18 +154,21 @@ def _alphabet(counted: DataFrame, least_share: float) -> Tree:
     of_word[:-1][codes != 0] = np.arange(1, 1 + (codes != 0).sum())
     first = int(of_word.max()) + 1  # the symbol of all rare endings
     ending, times, kinds = (others.column(name).to_numpy() for name in ("ending", "n", "words"))
-    often = times >= least_share * total
+    often = times >= least
     of_ending = np.full(1 << 16, first)
     of_ending[ending[often]] = first + 1 + np.arange(often.sum())
     # As in the base, each word has half a count more.
     share = np.bincount(np.concatenate((of_word[:-1], of_ending[ending])), np.concatenate((n + 0.5, times + 0.5 * kinds)),
                         minlength=int(of_ending.max()) + 1)
+    if KINDS * len(share) ** (DEPTH + 1) >= LAST:
+        raise ValueError(f"{len(share)} symbols are too many for 64-bit keys; raise symbol_count")
     return Tree(np.append(codes, LAST), of_word, of_ending, np.maximum(share, 0.5) / (total + 0.5 * (distinct + 1)))
 
 
 def _successors(docs: DataFrame, tree: Tree, text: str) -> DataFrame:
     """How often each symbol follows each context one longer than the tree has, if the tree has that context as successor."""
     width = len(tree.levels) + 1
+    tree = replace(tree, table=None)  # tasks have the common entries only
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches, "text", CHUNK_BYTES):
@@ -148,7 +177,7 @@ def _successors(docs: DataFrame, tree: Tree, text: str) -> DataFrame:
             context = tree.contexts(symbols, starts, width)
             code = context * len(tree.share) + symbols
             if tree.levels:
-                code = code[_find(tree.levels[-1].successors, context)[1]]
+                code = code[_find(tree.levels[-1].successors, context)[1] | tree.marked(context * KINDS + 2 * width - 3)]
             code, n = np.unique(code, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
 
@@ -156,39 +185,63 @@ def _successors(docs: DataFrame, tree: Tree, text: str) -> DataFrame:
     return found.groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, counted: DataFrame, text: str = "text", symbol_share: float = 1e-4, least_share: float = 2e-6,
-          least_gain: float = 20.0) -> Tree:
+def _marks(rare: DataFrame) -> np.ndarray:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot, bit = _slots(batch.column("key").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(bit.view(np.int64))], ["slot", "bit"])
+
+    found = rare.select("key").mapInArrow(run, "slot long, bit long").groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks = np.zeros((1 << MARK_BITS - 6) if found.num_rows else 0, np.uint64)
+    marks[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return marks
+
+
+def learn(docs: DataFrame, counted: DataFrame, text: str = "text", symbol_share: float = 1e-4, symbol_count: int = 1000,
+          least_count: int = 4, least_gain: float = 20.0, common: float = 2e-6) -> Tree:
     """The tree of ``docs``, whose words are ``counted``.
 
-    A word or ending needs ``symbol_share`` of all words to be a symbol, a successor ``least_share`` to be told from the rest,
-    so at most 1 / ``least_share`` successors of each length reach the driver. A context is kept if it gains
-    ``least_gain`` (log-likelihood) over the next shorter one.
+    A word or ending is a symbol if it occurs ``symbol_count`` times or has ``symbol_share`` of all words; a successor needs
+    ``least_count`` to be told from the rest. A context is kept if it gains ``least_gain`` (log-likelihood) over the next shorter one.
+    Entries with a share of ``common`` of all words go to every task.
     """
-    tree = _alphabet(counted, symbol_share)
+    tree = _alphabet(counted, symbol_share, symbol_count)
     size = len(tree.share)
-    least = max(2.0, least_share * (counted.agg(F.sum("n")).first()[0] or 0))
+    often = common * (counted.agg(F.sum("n")).first()[0] or 0)
+    shares = docs.sparkSession.createDataFrame(pa.table({"symbol": np.arange(size), "share": tree.share}))
     for width in range(1, DEPTH + 1):
-        often = F.col("n") >= least
+        kind = 2 * width - 2
+        told = F.col("n") >= least_count
         kept = _successors(docs, tree, text).groupBy(F.expr(f"code div {size}").alias("context")).agg(
-            F.sum("n").alias("all"), F.collect_list(F.when(often, F.struct("code", "n"))).alias("next")) \
-            .where("size(next) > 0").orderBy("context").toArrow().combine_chunks()
-        context, total = (kept.column(name).to_numpy() for name in ("context", "all"))
-        lists = kept.column("next").combine_chunks()
-        of = np.repeat(np.arange(len(context)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        code, n = (lists.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("code", "n"))
-        symbol = code % size
-        shorter = tree.gains([context[of] % size ** back for back in range(1, width)], symbol)
+            F.sum("n").alias("all"), F.sum(F.when(told, F.col("n"))).alias("told"), F.count_if(told).alias("kinds"),
+            F.collect_list(F.when(told, F.struct("code", "n"))).alias("next")).where("kinds > 0")
         # Witten-Bell smoothing: what the rare successors had, and as much as there are others, goes to the shorter context.
-        kinds, told = np.bincount(of, minlength=len(context)), np.bincount(of, n, minlength=len(context))
-        rest = (total - told + kinds) / (total + kinds)
-        gain = np.log10(n / (total + kinds)[of] / tree.share[symbol] + rest[of] * 10.0 ** shorter)
-        more = np.bincount(of, n * (gain - shorter), minlength=len(context)) + (total - told) * np.log10(rest)
-        diverge = more * log(10) >= least_gain
-        chosen = diverge[of]
-        order = np.argsort(code[chosen])
-        tree = replace(tree, levels=[*tree.levels, Level(
-            np.append(context[diverge], LAST), np.append(np.log10(rest[diverge]), 0.0),
-            np.append(code[chosen][order], LAST), np.append(gain[chosen][order], 0.0))])
+        rows = kept.select("context", "all", "told", "kinds", F.expr("(all - told + kinds) / (all + kinds)").alias("rest"),
+                           F.inline("next")).withColumn("symbol", F.expr(f"code % {size}")).join(shares, "symbol")
+        shorter = F.lit(0.0)
+        for back in range(1, width):
+            for more, code in ((0, f"context % {size ** back}L"), (1, f"code % {size ** (back + 1)}L")):
+                name = f"gain_{back}_{more}"
+                rows = rows.withColumn("key", F.expr(f"({code}) * {KINDS} + {2 * back - 2 + more}")).join(
+                    tree.table.select("key", F.col("gain").alias(name)), "key", "left").drop("key")
+                shorter = shorter + F.coalesce(name, F.lit(0.0))
+        rows = rows.withColumn("shorter", shorter).withColumn(
+            "gain", F.expr("log10(n / (all + kinds) / share + rest * pow(10, shorter))"))
+        chosen = rows.groupBy("context", "all", "told", "rest").agg(
+            F.sum(F.expr("n * (gain - shorter)")).alias("more"), F.collect_list(F.struct(
+                F.expr(f"code * {KINDS} + {kind + 1}").alias("key"), F.expr("gain - shorter - log10(rest)").alias("gain"), "n")).alias("next")
+        ).where(f"(more + (all - told) * log10(rest)) * {log(10)} >= {least_gain}")
+        own = F.struct(F.expr(f"context * {KINDS} + {kind}").alias("key"), F.log10("rest").alias("gain"), F.col("all").alias("n"))
+        entries = saved(chosen.select(F.inline(F.concat(F.array(own), "next"))), "tree-level")
+        known = entries.where(F.col("n") >= often).orderBy("key").select("key", "gain").toArrow()
+        keys, gain = (known.column(name).to_numpy() for name in ("key", "gain"))
+        parts = []
+        for number in (kind, kind + 1):
+            own_kind = keys % KINDS == number
+            parts += [np.append(keys[own_kind] // KINDS, LAST), np.append(gain[own_kind], 0.0)]
+        table = entries if tree.table is None else tree.table.union(entries)
+        tree = replace(tree, levels=[*tree.levels, Level(*parts)], table=table, often=often,
+                       marks=_marks(table.where(F.col("n") < often)))
     return tree
 
 
@@ -204,32 +257,52 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
     often = counted.where(F.col("n") >= common * total).orderBy("code").select("code", "n").toArrow()
     codes = np.append(often.column("code").to_numpy(), LAST)
     times = np.append(np.log10(often.column("n").to_numpy() + 0.5), 0.0)
-    names = ["key", "n_tokens", "n_known", "base", "gain", "rare"]
+    names = ["key", "n_tokens", "n_known", "base", "gain", "entries", "rare"]
+    table, tree = tree.table, replace(tree, table=None)  # tasks have the common entries only
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "text", CHUNK_BYTES):
             tokens, starts = _tokens(texts)
             symbols = tree.symbols(tokens)
-            gains = tree.gains([tree.contexts(symbols, starts, width) for width in range(1, DEPTH + 1)], symbols)
+            keys, gains, joined = map(np.stack, zip(*tree.lookups(
+                [tree.contexts(symbols, starts, width) for width in range(1, DEPTH + 1)], symbols)))
+            keys, gains, joined = keys.T, gains.sum(0), joined.T
             at, found = _find(codes, tokens)
-            known = np.concatenate(([0], np.cumsum(found)))[starts]
-            rest = pa.StructArray.from_arrays([pa.array(tokens[~found]), pa.array(gains[~found].astype(np.float32))],
-                                              ["code", "gain"])
+            until = lambda counts: np.concatenate(([0], np.cumsum(counts)))
+            known = until(found)[starts]
+            # Entries to join: of the common words here, of the others with their word, as unknown words have none.
+            times_joined = joined.sum(1)
+            entries = pa.ListArray.from_arrays(pa.array(until(times_joined * found)[starts].astype(np.int32)),
+                                               pa.array(keys[found][joined[found]]))
+            more = pa.ListArray.from_arrays(pa.array(until(times_joined[~found]).astype(np.int32)),
+                                            pa.array(keys[~found][joined[~found]]))
+            rest = pa.StructArray.from_arrays([pa.array(tokens[~found]), pa.array(gains[~found].astype(np.float32)), more],
+                                              ["code", "gain", "entries"])
             columns = [pa.array(np.diff(starts)), pa.array(np.diff(known)),
-                       *(pa.array(np.add.reduceat(np.where(found, x, 0.0), starts[:-1])) for x in (times[at], gains)),
+                       *(pa.array(np.add.reduceat(np.where(found, x, 0.0), starts[:-1])) for x in (times[at], gains)), entries,
                        pa.ListArray.from_arrays(pa.array((starts - known).astype(np.int32)), rest)]
             yield from pa.table([rows.column("key"), *columns], names=names).to_batches()
 
     kind = docs.schema[key].dataType.simpleString()
     marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"key {kind}, n_tokens long, n_known long, base double, gain double, rare array<struct<code: long, gain: float>>")
+        run, f"key {kind}, n_tokens long, n_known long, base double, gain double, "
+             "entries array<long>, rare array<struct<code: long, gain: float, entries: array<long>>>")
     marked = saved(marked.withColumn("row", F.monotonically_increasing_id()), "scored")
     rest = marked.select("row", F.inline("rare")).join(counted.select("code", "n"), "code", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"), F.count("n").alias("more_known"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("gain"))).alias("more_gain"))
+        F.sum(F.when(F.col("n").isNotNull(), F.col("gain"))).alias("more_gain"),
+        F.flatten(F.collect_list(F.when(F.col("n").isNotNull() & (F.size("entries") > 0), F.col("entries")))).alias("more_entries"))
     sum_of = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
     base = sum_of("base", "more_base") - F.col("n_tokens") * log(total + 0.5 * (distinct + 1), 10)
-    return marked.join(rest, "row", "left").select(
+    scored = marked.drop("rare").join(rest, "row", "left")
+    if len(tree.marks):
+        scored = saved(scored, "scored-words")
+        keys = F.explode(F.concat("entries", F.coalesce("more_entries", F.array().cast("array<long>"))))
+        joined = scored.select("row", keys.alias("entry")).join(
+            table.where(F.col("n") < tree.often).select(F.col("key").alias("entry"), F.col("gain").alias("of_entry")), "entry")
+        scored = scored.join(joined.groupBy("row").agg(F.sum("of_entry").alias("of_entries")), "row", "left") \
+                       .withColumn("gain", F.col("gain") + F.coalesce("of_entries", F.lit(0.0)))
+    return scored.select(
         F.col("key").alias(key), "n_tokens", sum_of("n_known", "more_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + sum_of("gain", "more_gain")).alias("score"))

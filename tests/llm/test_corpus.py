@@ -293,6 +293,16 @@ def test_suffix_tree_scores(spark, docs):
         assert row.n_tokens == len(tokens) and row.base_score == pytest.approx(base) and row.score < 0
     held_out = suffix_tree.score(both.where("doc_id >= 300"), tree, counted).collect()
     assert all(row.score > row.base_score + 0.5 * row.n_tokens for row in held_out)
+    # Entries that are too rare for every task are joined from the table, with the same scores.
+    split = suffix_tree.learn(train, counted, common=1e-3)
+    assert len(split.levels[0].successors) < len(tree.levels[0].successors) and split.table.count() == tree.table.count()
+    again = {row.doc_id: row.score for row in suffix_tree.score(both, split, counted, common=1e-3).collect()}
+    assert again == pytest.approx({row.doc_id: row.score for row in suffix_tree.score(both, tree, counted).collect()}, abs=1e-3)
+    # A successor is told by its count, however large the corpus: the same texts are learned among 50 times as many others.
+    others = spark.range(1000, 16000).selectExpr("id as doc_id", "repeat('many other words ', 17) as text")
+    larger = train.union(others)
+    grown = suffix_tree.learn(larger, suffix_tree.counts(larger), symbol_count=20, common=1e-3)
+    assert grown.table.count() > 0.8 * tree.table.count()
     # Without any text to learn from, only the end of a text is a symbol.
     none = train.limit(0)
     blank = suffix_tree.score(docs, suffix_tree.learn(none, suffix_tree.counts(none)), suffix_tree.counts(none)).collect()
