@@ -114,8 +114,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``distance`` (bits) and ``similarity`` (of shingle multisets: shared over all). Items and documents of
     fewer than five words, or null, match nothing. Repeated rows of a document give one row.
     """
-    items = saved(_shingles(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")),
-                            F.col("text")).drop("text").distinct(), "benchmark-items").where(F.size("shingles") > 0)
+    # Texts are told apart by their shingles, as different ones can share an id or have none.
+    named = saved(_shingles(benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("text")), F.col("text"))
+                  .drop("text").withColumn("item", F.xxhash64("shingles")).distinct(), "benchmark-items").where(F.size("shingles") > 0)
+    items = named.select("item", "shingles").dropDuplicates(["item"])
     longest = items.agg(F.max(F.size("shingles"))).first()[0] or 1
     watched = saved(_watched(items, similarity), "watched-shingles")
     rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("row"),
@@ -148,10 +150,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     checked = saved(checked.where((F.col("distance") <= RADIUS) & (F.col("similarity") >= similarity))
                     .drop("shared", "both"), "verified-windows")
     found = windows.select("row", "start", "size", "content").join(checked, ["size", "content"])
-    best = found.groupBy("row", "item").agg(F.max_by(
+    found = found.join(named.select("item", "id"), "item")
+    best = found.groupBy("row", "id").agg(F.max_by(
         F.struct("start", (F.col("size") + (SHINGLE - 1)).alias("n_words"), "distance", "similarity"),
         F.struct("similarity", -F.col("start"))).alias("best"))
-    return best.select(F.col("row.key").alias(key), "row.text_hash", F.col("item").alias(item), "best.*")
+    return best.select(F.col("row.key").alias(key), "row.text_hash", F.col("id").alias(item), "best.*")
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -141,6 +141,15 @@ def test_decontamination(spark, docs):
     assert clean.count() == all_docs.count() - 3  # one changed word in 27 leaves less than 0.8 of the shingles
 
 
+def test_benchmark_items_that_share_an_id_or_have_none(spark):
+    """Each of 40 texts with one id, and one without an id, is found."""
+    items = [(0, sentence(300 + i, 30)) for i in range(40)] + [(None, sentence(400, 30))]
+    docs = spark.createDataFrame([(i, f"{sentence(i)} {text}") for i, (_, text) in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_items(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, key) for i, (key, _) in enumerate(items)]
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
 
