@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``pages``, ``labels`` and ``benchmark`` of a folder."""
+"""Corpus jobs over the tables ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horaria.llm import (archives, decontamination, main_text, near_duplicates, packing, quality, repeated_passages,
-                         suffix_tree, toxicity)
+                         similar_texts, suffix_tree, toxicity, vector_codes)
 from horaria.llm.tables import read, saved
 
 
@@ -74,3 +74,21 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     counted = saved(suffix_tree.counts(known), "language-counts")
     scores = suffix_tree.score(docs, suffix_tree.learn(known, counted), counted)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document among those that share four fifths of their two-word shingles; the first of each is kept."""
+    found = similar_texts.similar_groups(read(spark, root, "documents"), shingle=2)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("doc_id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of each vector, with its error and that of all vectors of its label."""
+    vectors = vector_codes.usable(read(spark, root, "embeddings"))
+    books = vector_codes.learn(vectors)
+    coded = saved(vector_codes.encode(vectors, books), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(
+        F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
