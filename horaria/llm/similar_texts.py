@@ -4,11 +4,11 @@ Each text is a set of hashed shingles. Its signature holds, for each of many uni
 smallest value in the set; texts that agree in a whole band of minima are candidates. At the given similarity two
 sets share no band with a probability of ``(1 - similarity ** ROWS) ** BANDS``, 2.5e-7 for 0.8.
 
-Texts with equal sets are one node. What matters is which nodes hang together, not every pair, so a band that
-many nodes share never lists its pairs: each node is first compared with one node of each of its bands, twice. After
-that, most bands hold a single component and are done. In the others, each node outside the largest component is compared with
-all nodes of other components, so that no link between components is lost. A few bits of each signature sort out most
-candidates; the rest are confirmed on the full sets.
+Texts with equal sets are one node. What matters is which nodes hang together, not every pair, so no list of pairs is
+made. First each node is compared with the most similar of the nodes that stand for its bands, judged by a few bits of their
+signatures. After that, most bands hold a single component and are done. In the others, each node outside the
+band's largest component is compared with the whole band where the band's sets lie together, and only links that join two components
+are returned. Large bands are divided, so that each pair of their parts meets in one task of bounded size.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from horaria.llm.components import components
 from horaria.llm.repeated_passages import window_hashes
 from horaria.llm.tables import saved
-from horaria.llm.words import chunks, hash_words, mixed
+from horaria.llm.words import chunks, hash_words, mixed, runs
 
 ROWS = 6
 BANDS = 50
 BIT_WORDS = 4  # 64 bits each, one for each of the first minima
 CHUNK_BYTES = 2_000_000
 AT_ONCE = 1 << 17  # hash values computed together
+TASK_BYTES = 4_000_000
 
 _random = np.random.default_rng(20_240_501)
 _FACTORS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
@@ -136,27 +137,69 @@ def _most_differing(similarity: float) -> int:
     return int(bits * share + 6 * (bits * share * (1 - share)) ** 0.5) + 1
 
 
-def _nearest(placed: DataFrame, turn: int, most: int) -> DataFrame:
-    """For each node, the most similar of the nodes that stand for its bands in this turn, if in another component."""
-    chosen = placed.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root", "bits")).alias("by"),
-        (F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("band", "by")
-    met = placed.join(chosen, "band").where("root <> by.root").select(
+def _nearest(members: DataFrame, most: int) -> DataFrame:
+    """For each node, the most similar of the nodes that stand for its bands."""
+    chosen = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node", "bits")).alias("by"))
+    met = members.join(chosen, "band").where("node <> by.node").select(
         "node", F.struct(_differing("bits", "by.bits").alias("differing"), F.col("by.node").alias("node")).alias("other"))
     return met.where(F.col("other.differing") <= most).groupBy("node").agg(F.min("other").alias("other")) \
               .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
 
 
-def _between_components(placed: DataFrame, most: int) -> DataFrame:
-    """All pairs that share a band and lie in different components."""
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    largest = saved(sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"))
-                    .where("roots > 1").select("band", F.col("top.root").alias("largest")), "mixed-bands")
-    there = placed.join(largest, "band")
-    strays = there.where("root <> largest").select("band", F.col("node").alias("stray"), F.col("root").alias("stray_root"),
-                                                   F.col("bits").alias("stray_bits"))
-    met = strays.join(there, "band").where((F.col("root") != F.col("stray_root")) & (_differing("bits", "stray_bits") <= most))
-    return met.select(F.greatest("node", "stray").alias("a"), F.least("node", "stray").alias("b")).distinct()
+def joining_links(roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all components, named by ``roots``, between which there are any."""
+    names, own = np.unique(roots, return_inverse=True)
+    parent = list(range(len(names)))
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    sizes = np.array([len(values) for values in sets])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(distinct), bool)
+    found = []
+    for one in np.flatnonzero(own != np.bincount(own).argmax()).tolist():
+        mine = codes[starts[one]:starts[one + 1]]
+        marked[mine] = True
+        shared = np.add.reduceat(marked[codes], starts[:-1], dtype=np.int64)
+        marked[mine] = False
+        for other in np.flatnonzero((100 * shared >= percent * (sizes[one] + sizes - shared)) & (own != own[one])).tolist():
+            x, y = root(own[one]), root(own[other])
+            if x != y:
+                parent[x] = y
+                found.append((one, other))
+    return found
+
+
+def _between_components(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of each band, as far as any of its nodes are similar."""
+    percent = round(similarity * 100)
+    placed = members.select("band", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    bands = saved(placed.groupBy("band").agg((F.sum("n") * 8).alias("size"), (F.min("root") < F.max("root")).alias("mixed"))
+                  .where("mixed").select("band", "size", F.ceil(F.col("size") / TASK_BYTES).alias("parts")), "mixed-bands")
+    tasks = (bands.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + 1
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    there = placed.join(bands, "band").select("band", "node", "root", "parts", part.alias("part"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    task = F.when(F.col("parts") == 1, F.pmod("band", F.lit(tasks))).otherwise(
+        F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")))
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        nodes, roots = table.column("node").to_numpy(), table.column("root").to_numpy()
+        begins = runs(table.column("band").to_numpy()).tolist()
+        links = []
+        for a, b in zip(begins, [*begins[1:], len(nodes)]):
+            some = [np.frombuffer(values, np.uint64) for values in table.column("values")[a:b].to_pylist()]
+            links += [(nodes[a + x], nodes[a + y]) for x, y in joining_links(roots[a:b], some, percent)]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return there.select(task.alias("task"), "band", "node", "root").join(sets, "node").groupBy("task").applyInArrow(
+        meet, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -170,23 +213,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     """
     marked = saved(signatures(docs, key, text, shingle), "signatures")
     nodes = marked.where("n > 0 and key is not null").groupBy("digest").agg(
-        F.min("key").alias("first"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
+        F.min("key").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
     nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    bands = nodes.select("node", "bits", F.explode("bands").alias("band"))
+    bands = nodes.select("node", "n", "bits", F.explode("bands").alias("band"))
     shared = saved(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
     members = saved(bands.join(shared, "band"), "band-members")
     candidates = members.select("node").distinct().join(nodes.select("node", "first", "digest"), "node")
     sets = saved(_full_sets(docs, candidates, key, text, shingle), "candidate-sets")
 
-    most = _most_differing(similarity)
-    links, roots = None, None
-    for turn in range(3):
-        placed = members.withColumn("root", F.col("node")) if roots is None else \
-            members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = saved(_nearest(placed, turn, most) if turn < 2 else _between_components(placed, most), "candidate-pairs")
-        found = _confirmed(pairs, sets, similarity)
-        links = saved(found if links is None else found.union(links), "similar-pairs")
-        roots = saved(components(links), "similar-groups")
+    near = saved(_nearest(members, _most_differing(similarity)), "candidate-pairs")
+    links = saved(_confirmed(near, sets, similarity), "similar-pairs")
+    more = _between_components(members, saved(components(links), "similar-groups"), sets, similarity)
+    roots = saved(components(links.union(more)), "joined-groups")
 
     rooted = nodes.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component"))
