@@ -4,6 +4,9 @@ Every window of a fixed number of words gets a rolling hash. Spark deals the has
 finds for each the smallest document key, and hands the windows that repeat back to the
 later documents, where overlapping windows merge into maximal intervals.
 
+A window's bucket follows from the smallest hash among the short runs of words in it. So equal windows meet, and most
+neighbours share a bucket and come back as one row.
+
 A task first combines its own documents: of equal windows only that of the smallest key is sent to
 the window's bucket, and the others are known to repeat. So a passage that a third of all
 documents share reaches its bucket once for each chunk of text, not once for each document.
@@ -17,7 +20,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ from horaria.llm.words import as_bytes, chunks, hash_words, mixed, runs
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 4_000_000
 BUCKET_CHARS = 15_000_000
+RUN_WORDS = 4  # short enough to lie in several windows, long enough to be rare
+LONGEST = 250  # neighbours in one row
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 _powers: dict[int, np.ndarray] = {}
@@ -51,29 +55,41 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * _power(INVERSE, n))
 
 
-def _packed(bucket: int, known: bool, keys: np.ndarray, hashes: np.ndarray) -> tuple:
-    """One row with the hashes of several documents; ``keys`` are ordered."""
+def _lowest_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` words, the smallest hash of the runs of ``RUN_WORDS`` words in it."""
+    run = min(RUN_WORDS, width)
+    lowest, span, wanted = window_hashes(hashes, run), 1, width - run + 1
+    while span < wanted:
+        step = min(span, wanted - span)
+        lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
+    return lowest
+
+
+def _packed(bucket: int, known: bool, keys: np.ndarray, hashes: np.ndarray, near: np.ndarray) -> tuple:
+    """One row with the hashes of several documents; ``keys`` are ordered. Neighbours have the same ``near``."""
     begins = runs(keys)
     counts = np.diff(np.append(begins, len(keys))).astype(np.int32)
-    return bucket, known, keys[begins].tobytes(), counts.tobytes(), hashes.tobytes()
+    parts = np.union1d(np.union1d(begins, runs(near)), np.arange(0, len(keys), LONGEST))
+    parts = np.diff(np.append(parts, len(keys))).astype(np.uint8)
+    return bucket, known, keys[begins].tobytes(), counts.tobytes(), parts.tobytes(), hashes.tobytes()
 
 
 def _send(width: int, buckets: int) -> Callable:
     """Hashes of all windows, packed by bucket."""
     schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), ("keys", pa.binary()),
-                        ("counts", pa.binary()), ("hashes", pa.binary())])
+                        ("counts", pa.binary()), ("parts", pa.binary()), ("hashes", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, (rows, texts) in enumerate(chunks(batches, "text", CHUNK_BYTES)):
             keys = rows.column("key").to_numpy()
             order = np.argsort(keys, kind="stable")
             hashes, starts = hash_words([texts[i].split() for i in order])
-            windows = window_hashes(hashes, width)
+            windows, near = window_hashes(hashes, width), _lowest_runs(hashes, width)
             lengths = np.diff(starts)
             keys = np.repeat(keys[order], lengths)[:len(windows)]
             # A window that runs over the end of its document isn't one.
             whole = np.arange(len(windows)) + width <= np.repeat(starts[1:], lengths)[:len(windows)]
-            windows, keys = windows[whole], keys[whole]
+            windows, keys, near = windows[whole], keys[whole], near[whole]
             # Keys ascend, so the first of equal windows has the smallest.
             order = np.argsort(windows, kind="stable")
             first = order[runs(windows[order])]
@@ -85,13 +101,14 @@ def _send(width: int, buckets: int) -> Callable:
             for known, mask in ((False, chosen), (True, keys > lowest)):
                 some, own = windows[mask], keys[mask]
                 # What is known to repeat goes anywhere, by document.
-                to = (mixed(own.view(np.uint64) + np.uint64(turn)) if known else some) >> np.uint64(20)
+                by = mixed(own.view(np.uint64) + np.uint64(turn)) if known else near[mask]
+                to = by >> np.uint64(20)
                 to = (to % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
                 order = np.argsort(to, kind="stable")
-                to, some, own = to[order], some[order], own[order]
+                to, some, own, by = to[order], some[order], own[order], by[order]
                 edges = runs(to)
                 for a, b in zip(edges, np.append(edges[1:], len(to))):
-                    out.append(_packed(int(to[a]), known, own[a:b], some[a:b]))
+                    out.append(_packed(int(to[a]), known, own[a:b], some[a:b], by[a:b]))
             for at in range(0, len(out), 16):
                 columns = [pa.array(x, field.type) for x, field in zip(zip(*out[at:at + 16]), schema)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -99,29 +116,22 @@ def _send(width: int, buckets: int) -> Callable:
     return run
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All keys and hashes of packed rows."""
-    joined = [b"".join(table.column(name).to_pylist()) for name in ("keys", "counts", "hashes")]
-    keys, counts, hashes = (np.frombuffer(x, kind) for x, kind in zip(joined, (np.int64, np.int32, np.uint64)))
-    return np.repeat(keys, counts), hashes
-
-
 def _find(table: pa.Table) -> pa.Table:
-    """For each document, the hashes of its windows that a smaller key has too."""
-    known = table.column("known")
-    keys, hashes = _unpacked(table.filter(pc.invert(known)))
-    order = np.argsort(hashes)
-    keys, hashes = keys[order], hashes[order]
-    begins = runs(hashes)
+    """The hashes of windows that a smaller key has too, one row for each run of neighbours in a document."""
+    names = {"keys": np.int64, "counts": np.int32, "parts": np.uint8, "hashes": np.uint64}
+    keys, counts, parts, hashes = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in names.items())
+    keys, parts = np.repeat(keys, counts), np.repeat(np.arange(len(parts)), parts)
+    sizes = [len(x) // 8 for x in table.column("hashes").to_pylist()]
+    repeated = np.repeat(table.column("known").to_numpy(), sizes)
+    sent = np.flatnonzero(~repeated)
+    order = sent[np.argsort(hashes[sent])]
+    begins = runs(hashes[order])
     if len(begins):
-        later = keys > np.repeat(np.minimum.reduceat(keys, begins), np.diff(np.append(begins, len(keys))))
-        keys, hashes = keys[later], hashes[later]
-    more_keys, more_hashes = _unpacked(table.filter(known))
-    keys, hashes = np.concatenate([keys, more_keys]), np.concatenate([hashes, more_hashes])
-    order = np.argsort(keys)
-    keys, hashes = keys[order], hashes[order]
-    begins = runs(keys)
-    ends = np.append(begins[1:], len(keys))
+        lowest = np.repeat(np.minimum.reduceat(keys[order], begins), np.diff(np.append(begins, len(order))))
+        repeated[order] = keys[order] > lowest
+    keys, parts, hashes = keys[repeated], parts[repeated], hashes[repeated]
+    begins = runs(parts)
+    ends = np.append(begins[1:], len(parts))
     return pa.table({"key": keys[begins], "repeated": pa.array([hashes[a:b].tobytes() for a, b in zip(begins, ends)],
                                                                pa.binary())})
 
@@ -131,7 +141,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str, width: int) -> DataFr
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     sent = rows.mapInArrow(_send(width, chars // BUCKET_CHARS + 1),
-                           "bucket int, known boolean, keys binary, counts binary, hashes binary")
+                           "bucket int, known boolean, keys binary, counts binary, parts binary, hashes binary")
     found = sent.groupBy("bucket").applyInArrow(_find, "key long, repeated binary")
     return found.groupBy(F.col("key").alias("of")).agg(F.collect_list("repeated").alias("repeated"))
 
