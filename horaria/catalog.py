@@ -19,10 +19,16 @@ from horaria.operators import history as H
 from horaria.operators import progress as P
 from horaria.operators import quality as Q
 from horaria.operators import registry as R
+from horaria.operators import repair as X
 from horaria.operators import rollups as U
 from horaria.operators.aliases import alias_closure as _alias_closure
-from horaria.plans.monthly import monthly_refresh as _monthly, monthly_run_summary as _monthly_summary
-from horaria.plans.weekly import weekly_groups, weekly_progress as _weekly, weekly_run_summary as _weekly_summary
+from horaria.operators.contracts import contract_burn_down as _burn_down
+from horaria.plans import documents as D
+from horaria.plans.monthly import monthly_refresh as _monthly, monthly_run_summary as _monthly_summary, run_monthly
+from horaria.plans.state import StaleStateError, State, StateStore
+from horaria.plans.weekly import (
+    run_weekly, weekly_groups, weekly_progress as _weekly, weekly_run_summary as _weekly_summary)
+from horaria.schemas import REGISTRY_COLUMNS
 from horaria.sources import state_docs as S
 from horaria.sources.ingest import ingest_time_entries as _ingest
 from horaria.sources.tables import Tables, load_tables
@@ -30,6 +36,7 @@ from horaria.session import scratch_path
 
 CFG = JobConfig()
 AS_OF: date = DEFAULT_AS_OF
+BOTH_DUE = date(2026, 6, 1)  # a Monday and the first of a month
 HISTORY_FIRST, HISTORY_LAST = "202401", "202607"
 
 
@@ -126,14 +133,54 @@ def _monthly_result(spark, root):
     return _monthly(_t(spark, root), CFG, AS_OF)
 
 
+def _new_store(spark) -> StateStore:
+    return StateStore(spark, scratch_path(spark, "state"))
+
+
 def monthly_refresh(spark, root):
-    return _monthly_result(spark, root).registry
+    """The registry that the job stored."""
+    store = _new_store(spark)
+    run_monthly(_t(spark, root), store, AS_OF, CFG)
+    return store.read().registry
 
 
 def monthly_refresh_rerun(spark, root):
+    store = _new_store(spark)
+    for _ in range(2):
+        run_monthly(_t(spark, root), store, AS_OF, CFG)
+    return store.read().registry
+
+
+def registry_rebuild(spark, root):
+    """The rebuilt registry, stored as the first version of a new store without progress."""
+    t = _t(spark, root)
+    store = _new_store(spark)
+    rebuilt = X.rebuild_registry(H.trailing_average_backfill(t, CFG, HISTORY_FIRST, HISTORY_LAST))
+    store.write(State(rebuilt, t.month_snapshots.limit(0), t.month_progress.limit(0)))
+    return store.read().registry
+
+
+def monthly_document_run(spark, root):
+    t = _t(spark, root)
+    return D.run_monthly_document(t, t.state_docs, AS_OF, scratch_path(spark, "monthly-document"), CFG)
+
+
+def same_day_runs(spark, root):
+    """Both jobs from one stored state on a day when both are due; the one that publishes second starts again."""
     t = _t(spark, root)
-    first = _monthly(t, CFG, AS_OF)
-    return R.monthly_upsert(first.summary, first.registry, AS_OF).registry
+    store = _new_store(spark)
+    start = store.write(State(t.registry, t.month_snapshots, t.month_progress))
+    planned = _weekly(t, CFG, BOTH_DUE, store.read(start))
+    after_monthly, _ = run_monthly(t, store, BOTH_DUE, CFG)
+    try:
+        store.write(planned.state, based_on=start)
+    except StaleStateError:
+        run_weekly(t, store, BOTH_DUE, CFG)
+    before, monthly = (store.read(version).registry.select("pos", F.lit(True).alias(name))
+                       for version, name in ((start, "_before"), (after_monthly, "_monthly")))
+    by = F.when(F.col("_before"), None).when(F.col("_monthly"), "monthly").otherwise("weekly")
+    return store.read().registry.join(before, "pos", "left").join(monthly, "pos", "left").select(
+        *REGISTRY_COLUMNS, by.alias("created_by"))
 
 
 def match_registry_trimmed(spark, root):
@@ -186,14 +233,22 @@ def _weekly_result(spark, root):
 
 
 def weekly_progress(spark, root):
-    return _weekly_result(spark, root).state.progress
+    """The progress that the job stored."""
+    store = _new_store(spark)
+    run_weekly(_t(spark, root), store, AS_OF, CFG)
+    return store.read().progress
 
 
 def weekly_progress_rerun(spark, root):
+    store = _new_store(spark)
+    for _ in range(2):
+        run_weekly(_t(spark, root), store, AS_OF, CFG)
+    return store.read().progress
+
+
+def weekly_document_run(spark, root):
     t = _t(spark, root)
-    groups = weekly_groups(t, CFG, AS_OF)
-    first = _weekly(t, CFG, AS_OF, groups=groups)
-    return _weekly(t, CFG, AS_OF, first.state, groups=groups).state.progress
+    return D.run_weekly_document(t, t.state_docs, AS_OF, scratch_path(spark, "weekly-document"), CFG)
 
 
 def weekly_onboarding(spark, root):
@@ -201,7 +256,7 @@ def weekly_onboarding(spark, root):
 
 
 def weekly_snapshot_dates(spark, root):
-    return _weekly_result(spark, root).state.snapshots
+    return _weekly_result(spark, root).snapshots
 
 
 def weekly_new_records(spark, root):
@@ -311,6 +366,23 @@ def approx_hours_quantiles(spark, root):
 
 # Quality and curation --------------------------------------------------------
 
+def merge_duplicate_clients(spark, root):
+    """Stored progress after the repair, which is published with the registry and the list of removed records."""
+    t = _t(spark, root)
+    store = _new_store(spark)
+    merged = X.merge_duplicate_clients(t.registry, _alias_closure(t.client_aliases), t.month_progress)
+    store.write(State(merged.registry, t.month_snapshots, merged.progress), side={"removed_records": merged.removed})
+    return store.read().progress
+
+
+def registry_version_diff(spark, root):
+    return S.version_differences(_t(spark, root).state_docs)
+
+
+def contract_burn_down(spark, root):
+    return _burn_down(_t(spark, root), CFG, AS_OF)
+
+
 def validate_client_rules(spark, root):
     return Q.validate_client_rules(_t(spark, root).client_rules)
 

@@ -13,6 +13,7 @@ from horaria.operators.quality import validate_client_rules
 from horaria.operators.registry import MonthlyUpsert, monthly_upsert
 from horaria.operators.rollups import client_summary
 from horaria.plans.state import State, StateError, StateStore
+from horaria.session import checkpoint_root
 from horaria.sources.tables import Tables
 
 
@@ -37,7 +38,7 @@ def monthly_refresh(t: Tables, cfg: JobConfig, as_of: date, registry: DataFrame
 def monthly_run_summary(result: MonthlyResult) -> DataFrame:
     """The counts the job reports, one row per metric."""
     spark = result.summary.sparkSession
-    n_src = result.summary.agg(F.count(F.lit(1))).scalar()
+    n_src = result.upsert.updates.agg(F.coalesce(F.sum("sources"), F.lit(0))).scalar()
     n_new = result.upsert.new_records.agg(F.count(F.lit(1))).scalar()
     n_reg = result.registry_before.agg(F.count(F.lit(1))).scalar()
     row = spark.range(1).select(n_src.alias("s"), n_new.alias("i"), n_reg.alias("r"))
@@ -53,22 +54,22 @@ def check_rules(t: Tables) -> None:
         raise StateError("client rules list a client more than once; nothing was written")
 
 
-def run_monthly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig(),
-                initial: State | None = None) -> tuple[int, DataFrame]:
-    """Run the monthly job against the store's latest version and commit a new one.
+def run_monthly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig(), initial: State | None = None,
+                attempts: int = 3) -> tuple[int, DataFrame]:
+    """Run the monthly job against the store's latest version and publish a new one.
 
     With an empty store, ``initial`` (or the input tables) is the starting
-    state.  Progress and snapshots are carried over unchanged.
+    state.  Progress and snapshots are carried over unchanged.  If another run
+    publishes first, this one starts again from its version.
     """
     check_rules(t)
-    if store.latest() is None:
-        state = initial or State(t.registry, t.month_snapshots, t.month_progress)
-    else:
-        state = store.read()
-    if state.registry is None:
-        raise StateError("stored state has no client list; nothing was written")
-    result = monthly_refresh(t, cfg, as_of, state.registry)
-    new_state = State(result.registry, state.snapshots, state.progress)
-    summary = monthly_run_summary(result)
-    version = store.write(new_state, changed=("registry",), side={"run_summary": summary})
+    checkpoint_root(t.spark)
+    summary = client_summary(t, cfg, as_of).checkpoint()
+
+    def attempt(state: State) -> tuple[State, tuple[str, ...], dict[str, DataFrame], None]:
+        result = MonthlyResult(summary, monthly_upsert(summary, state.registry, as_of), state.registry)
+        after = State(result.registry, state.snapshots, state.progress)
+        return after, ("registry",), {"run_summary": monthly_run_summary(result)}, None
+
+    version, _ = store.update(attempt, initial or State(t.registry, t.month_snapshots, t.month_progress), attempts)
     return version, store.side_table("run_summary", version)

@@ -1,18 +1,27 @@
 """Versioned job state: registry, snapshot list and monthly progress.
 
-Each run writes its changed tables to a new version folder and then appends one
-commit record naming the folder of every table.  Readers take the highest
+Each run writes its changed tables to a new version folder and then publishes
+one commit record naming the folder of every table.  Readers take the highest
 committed version, so a run stopped before its commit leaves the previous
 version readable, and no run ever writes over the version it read.  Tables a
 run does not change are referenced, not copied.
+
+Publishing renames a finished file to the version's name, which fails if that
+name is taken.  So of several runs that start from one version, one publishes and
+the others are told to start again; a run that stops while it publishes leaves
+at most a hidden file, which blocks nobody.  The shared folder must be on a file
+system with atomic renames, as HDFS and local disks are.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +44,10 @@ class StateError(RuntimeError):
     """The stored state or the rules are unusable; nothing was written."""
 
 
+class StaleStateError(StateError):
+    """Another run published a version first; nothing was published."""
+
+
 @dataclass
 class State:
     registry: DataFrame
@@ -88,15 +101,17 @@ class StateStore:
         return row[0].asDict() if row else None
 
     def write(self, state: State, changed: tuple[str, ...] = ("registry", "snapshots", "progress"),
-              side: dict[str, DataFrame] | None = None) -> int:
-        """Write the changed tables to a new version and commit it; returns the version.
+              side: dict[str, DataFrame] | None = None, based_on: int | None = None) -> int:
+        """Write the changed tables to a new version and publish it; returns the version.
 
-        ``side`` tables (run reports such as warnings and counts) are written
-        into the same version folder before the commit, so a run's reports are
-        published together with its state.
+        ``based_on`` is the version that ``state`` was made from (0: none); the next one is refused if it exists by then.
+        By default that is the latest version now.  ``side`` tables (run reports such as warnings and counts) are
+        written into the same version folder before the commit, so a run's reports are published with its state.
         """
-        prev = self.latest()
-        version = 1 if prev is None else prev["version"] + 1
+        if based_on is None:
+            based_on = (self.latest() or {"version": 0})["version"]
+        prev = self._commit(based_on) if based_on else None
+        version = based_on + 1
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         for name, df in (side or {}).items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
@@ -108,8 +123,43 @@ class StateStore:
                 paths[name] = path
             else:
                 paths[name] = prev[name]
-        record = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc), paths["registry"], paths["snapshots"], paths["progress"])],
-            COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v{version:06d}")
+        self._publish(version, {"version": version, "committed_at": datetime.now(timezone.utc).isoformat(), **paths})
         return version
+
+    def _publish(self, version: int, record: dict) -> None:
+        """Give the finished commit record the version's name, unless that is taken."""
+        if (self.latest() or {"version": 0})["version"] >= version:
+            raise StaleStateError(f"version {version} exists already")
+        jvm = self.spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        target = hadoop.Path(f"{self.root}/_commits/v{version:06d}.json")
+        hidden = hadoop.Path(f"{self.root}/_commits/.v{version:06d}-{uuid.uuid4().hex}")
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = target.getFileSystem(conf).create(hidden, False)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
+        files = hadoop.FileContext.getFileContext(target.toUri(), conf)
+        # Without the option to overwrite, a rename fails if the name is taken.
+        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(hidden, target, options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in str(error.java_exception):
+                raise
+            raise StaleStateError(f"version {version} was published by another run") from None
+
+    def update(self, attempt: Callable, initial: State, attempts: int = 3) -> tuple[int, object]:
+        """Publish what ``attempt`` makes of the latest state (of ``initial`` in an empty store).
+
+        ``attempt(state)`` returns the new state, the names of its changed tables, side tables, and a value to hand back
+        beside the version.  It is called again on the new latest state if another run publishes first.
+        """
+        for left in reversed(range(attempts)):
+            latest = self.latest()
+            based_on = latest["version"] if latest else 0
+            state, changed, side, value = attempt(self.read(based_on) if latest else initial)
+            try:
+                return self.write(state, changed, side, based_on), value
+            except StaleStateError:
+                if not left:
+                    raise

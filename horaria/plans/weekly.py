@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from horaria.functions.dates import current_month, month_key
 from horaria.operators import progress as P
 from horaria.operators.rollups import month_groups
 from horaria.plans.monthly import check_rules
-from horaria.plans.state import State, StateError, StateStore
+from horaria.plans.state import State, StateStore
+from horaria.session import checkpoint_root
 from horaria.sources.tables import Tables
 
 
@@ -25,14 +27,33 @@ class WeeklyResult:
     unresolved: DataFrame      # client, has_record
     new_names: DataFrame       # client
     enriched: DataFrame        # client, contract_hours, client_type
-    new_records: DataFrame     # appended registry rows
     state_before: State
-    state: State               # registry, snapshots and progress after the run
+    as_of: date
 
     @property
     def progress_pairs(self) -> DataFrame:
         return P.progress_by_ids(self.resolved)
 
+    @property
+    def progress(self) -> DataFrame:
+        """Stored progress after the run."""
+        return P.replace_month(self.state_before.progress, self.month, self.progress_pairs)
+
+    @property
+    def snapshots(self) -> DataFrame:
+        """The snapshot list after the run."""
+        return P.stamp_snapshot(self.state_before.snapshots, self.month, self.as_of)
+
+    @cached_property
+    def new_records(self) -> DataFrame:
+        """Appended registry rows.  Numbering them runs a job, so it waits until someone asks."""
+        return P.weekly_new_records(self.state_before.registry, self.enriched, self.as_of)
+
+    @property
+    def state(self) -> State:
+        """Registry, snapshots and progress after the run."""
+        return State(self.state_before.registry.unionByName(self.new_records), self.snapshots, self.progress)
+
 
 def weekly_groups(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     lo, hi = current_month(as_of)
@@ -53,13 +74,7 @@ def weekly_progress(t: Tables, cfg: JobConfig, as_of: date, state: State | None
     unresolved = P.unresolved_clients(resolved, st.registry)
     new_names = P.new_client_names(unresolved)
     enriched = P.enrich_new_clients(new_names, t.projects, cfg)
-    new_records = P.weekly_new_records(st.registry, enriched, as_of)
-    after = State(
-        st.registry.unionByName(new_records),
-        P.stamp_snapshot(st.snapshots, month, as_of),
-        P.replace_month(st.progress, month, P.progress_by_ids(resolved)),
-    )
-    return WeeklyResult(month, g, resolved, unresolved, new_names, enriched, new_records, st, after)
+    return WeeklyResult(month, g, resolved, unresolved, new_names, enriched, st, as_of)
 
 
 def weekly_run_summary(result: WeeklyResult) -> DataFrame:
@@ -87,17 +102,20 @@ def weekly_run_summary(result: WeeklyResult) -> DataFrame:
         "metric", F.col("value").cast("bigint"))
 
 
-def run_weekly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig(),
-               initial: State | None = None) -> tuple[int, WeeklyResult]:
-    """Run the weekly job against the store's latest version and commit a new one."""
+def run_weekly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig(), initial: State | None = None,
+               attempts: int = 3) -> tuple[int, WeeklyResult]:
+    """Run the weekly job against the store's latest version and publish a new one.
+
+    The month's groups are written out once, and everything the run stores follows from them.  If another run publishes
+    first, this one starts again from its version.
+    """
     check_rules(t)
-    if store.latest() is None:
-        state = initial or State(t.registry, t.month_snapshots, t.month_progress)
-    else:
-        state = store.read()
-    if state.registry is None:
-        raise StateError("stored state has no client list; nothing was written")
-    result = weekly_progress(t, cfg, as_of, state)
-    side = {"unknown_analysts": P.unknown_analysts(result.resolved), "run_summary": weekly_run_summary(result)}
-    version = store.write(result.state, side=side)
-    return version, result
+    checkpoint_root(t.spark)
+    groups = weekly_groups(t, cfg, as_of).checkpoint()
+
+    def attempt(state: State) -> tuple[State, tuple[str, ...], dict[str, DataFrame], WeeklyResult]:
+        result = weekly_progress(t, cfg, as_of, state, groups)
+        side = {"unknown_analysts": P.unknown_analysts(result.resolved), "run_summary": weekly_run_summary(result)}
+        return result.state, ("registry", "snapshots", "progress"), side, result
+
+    return store.update(attempt, initial or State(t.registry, t.month_snapshots, t.month_progress), attempts)

@@ -82,6 +82,11 @@ STATE_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CONTRACT_STARTS = T.StructType([
+    T.StructField("project_id", T.LongType()),
+    T.StructField("start_date", T.DateType()),
+])
+
 TABLE_SCHEMAS = {
     "time_entries": TIME_ENTRIES,
     "projects": PROJECTS,
@@ -94,6 +99,7 @@ TABLE_SCHEMAS = {
     "month_snapshots": MONTH_SNAPSHOTS,
     "month_progress": MONTH_PROGRESS,
     "state_docs": STATE_DOCS,
+    "contract_starts": CONTRACT_STARTS,
 }
 
 REGISTRY_COLUMNS = [f.name for f in REGISTRY.fields]

@@ -1,12 +1,13 @@
 """The jobs end to end against a versioned state store."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from builders import entry, project, record, tables
 from horaria.plans.monthly import run_monthly
-from horaria.plans.state import StateError, StateStore
+from horaria.plans.state import StaleStateError, State, StateError, StateStore
 from horaria.plans.weekly import run_weekly
 
 AS_OF = dt.date(2026, 5, 4)
@@ -110,3 +111,36 @@ def test_jobs_start_from_a_saved_document(spark, workdir):
     report = {r["metric"]: r["value"] for r in store.side_table("run_summary", version).collect()}
     assert report["inserts"] == 2
     assert store.side_table("unknown_analysts", version).count() == 0
+
+
+def test_of_two_runs_from_one_version_only_one_publishes(spark, workdir):
+    t = _inputs(spark)
+    store = StateStore(spark, workdir)
+    start = store.write(State(t.registry, t.month_snapshots, t.month_progress))
+    mine = store.read(start)
+    run_monthly(t, store, AS_OF)
+    with pytest.raises(StaleStateError):
+        store.write(mine, based_on=start)
+    assert store.latest()["version"] == 2
+    # A refused job starts again from the new version and loses nothing of it.
+    tried = []
+
+    def attempt(state):
+        if not tried:
+            run_weekly(t, store, AS_OF)
+        tried.append(state.registry.count())
+        return state, ("progress",), {}, "done"
+
+    assert store.update(attempt, mine) == (4, "done")
+    assert tried == [3, store.read(3).registry.count()]
+
+
+def test_stopped_commits_block_nobody(spark, workdir):
+    t = _inputs(spark)
+    store = StateStore(spark, workdir)
+    run_monthly(t, store, AS_OF)
+    # What runs leave behind that stop while they publish: a hidden file, or the folder of an unfinished record.
+    (Path(workdir) / "_commits" / ".v000002-stopped").write_text('{"version": 2, "regis')
+    (Path(workdir) / "_commits" / "v000002" / "_temporary").mkdir(parents=True)
+    assert run_weekly(t, store, AS_OF)[0] == 2
+    assert store.latest()["version"] == 2 and store.read(1).registry.count() == 3
