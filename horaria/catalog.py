@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from horaria.config import DEFAULT_AS_OF, JobConfig
 from horaria.functions.dates import current_month, trailing_months
+from horaria.operators import changes as L
 from horaria.operators import eligibility as E
 from horaria.operators import history as H
 from horaria.operators import progress as P
@@ -23,8 +24,10 @@ from horaria.operators import repair as X
 from horaria.operators import rollups as U
 from horaria.operators.aliases import alias_closure as _alias_closure
 from horaria.operators.contracts import contract_burn_down as _burn_down
+from horaria.operators.requests import link_requests
 from horaria.plans import documents as D
 from horaria.plans.monthly import monthly_refresh as _monthly, monthly_run_summary as _monthly_summary, run_monthly
+from horaria.plans.restatement import SumStore
 from horaria.plans.state import StaleStateError, State, StateStore
 from horaria.plans.weekly import (
     run_weekly, weekly_groups, weekly_progress as _weekly, weekly_run_summary as _weekly_summary)
@@ -379,6 +382,31 @@ def registry_version_diff(spark, root):
     return S.version_differences(_t(spark, root).state_docs)
 
 
+def apply_entry_changes(spark, root):
+    """Entries as they are now, from a stored ledger that takes further deliveries."""
+    t = _t(spark, root)
+    path = scratch_path(spark, "entry-ledger")
+    L.latest_rows(L.as_ledger(t.time_entries), t.entry_changes).write.parquet(path)
+    return L.current_entries(spark.read.parquet(path))
+
+
+def restated_month_progress(spark, root):
+    """Month sums before and after the changes, which are taken in two steps of half the deliveries each."""
+    t = _t(spark, root)
+    sums = SumStore(t, scratch_path(spark, "month-sums"), CFG, HISTORY_FIRST, HISTORY_LAST)
+    state = start = sums.start()
+    first, last = t.entry_changes.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    after = None
+    for until in sorted({(first + last) // 2, last}) if last is not None else []:
+        state, after = sums.take(state, t.entry_changes, after, until), until
+    return L.restated_progress(start.sums, state.sums)
+
+
+def link_project_requests(spark, root):
+    t = _t(spark, root)
+    return link_requests(t.project_requests, t.registry)
+
+
 def contract_burn_down(spark, root):
     return _burn_down(_t(spark, root), CFG, AS_OF)
 

@@ -87,6 +87,19 @@ CONTRACT_STARTS = T.StructType([
     T.StructField("start_date", T.DateType()),
 ])
 
+ENTRY_CHANGES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    *TIME_ENTRIES.fields[1:],
+])
+
+PROJECT_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("client", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "time_entries": TIME_ENTRIES,
     "projects": PROJECTS,
@@ -100,6 +113,8 @@ TABLE_SCHEMAS = {
     "month_progress": MONTH_PROGRESS,
     "state_docs": STATE_DOCS,
     "contract_starts": CONTRACT_STARTS,
+    "entry_changes": ENTRY_CHANGES,
+    "project_requests": PROJECT_REQUESTS,
 }
 
 REGISTRY_COLUMNS = [f.name for f in REGISTRY.fields]

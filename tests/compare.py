@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["time_entries", "projects", "staff", "roster", "analyst_map", "client_rules", "client_aliases",
-          "registry", "month_snapshots", "month_progress", "state_docs", "contract_starts"]
+          "registry", "month_snapshots", "month_progress", "state_docs", "contract_starts",
+          "entry_changes", "project_requests"]
 
 
 def data_root(scale: str) -> str:
