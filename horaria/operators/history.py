@@ -26,14 +26,14 @@ def work_month(key: Column) -> Column:
     return (key / 100).cast("int")
 
 
-def _history_pairs(t: Tables, cfg: JobConfig, scenarios=None) -> DataFrame:
-    e = counted_entries(t, None, None, scenarios or [cfg.scenario], _COLS + ["scenario"])
+def _history_pairs(t: Tables, cfg: JobConfig, scenarios=None, bounds=(None, None)) -> DataFrame:
+    e = counted_entries(t, *bounds, scenarios or [cfg.scenario], _COLS + ["scenario"])
     return e.withColumn("work_month", work_month(F.col("date_key")))
 
 
-def monthly_hours_history(t: Tables, cfg: JobConfig) -> DataFrame:
-    """Counted hours and entries per client and work month, over all dates."""
-    pairs = pair_rollup(_history_pairs(t, cfg), ["work_month"])
+def monthly_hours_history(t: Tables, cfg: JobConfig, bounds=(None, None)) -> DataFrame:
+    """Counted hours and entries per client and work month, over all dates or those between two date keys."""
+    pairs = pair_rollup(_history_pairs(t, cfg, bounds=bounds), ["work_month"])
     return eligible_pairs(t, cfg, pairs).groupBy("client", "work_month").agg(
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"))
 
@@ -80,12 +80,14 @@ def rule_excluded_hours(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
 
 
 def late_entries(t: Tables, cfg: JobConfig) -> DataFrame:
-    """Counted hours logged on a later UTC day than their month's snapshot ran."""
-    e = counted_entries(t, None, None, [cfg.scenario], _COLS + ["logged_at"])
-    e = e.withColumn("month", work_month(F.col("date_key")).cast("string"))
+    """Counted hours logged on a later UTC day than their month's snapshot ran.
+
+    Copies of an entry are equal, so only late ones are shuffled to drop their copies.
+    """
+    e = t.time_entries.where(F.col("date_key").isNotNull() & (F.col("scenario") == cfg.scenario) & F.col("logged_at").isNotNull())
+    e = e.select("entry_id", *_COLS, "logged_at", work_month(F.col("date_key")).cast("string").alias("month"))
     snaps = t.month_snapshots.where(F.col("snapshot_date").isNotNull()).select("month", "snapshot_date")
-    late = e.join(snaps, "month", "inner").where(
-        F.col("logged_at").isNotNull() & (utc_day(F.col("logged_at")) > F.col("snapshot_date")))
+    late = e.join(snaps, "month", "inner").where(utc_day(F.col("logged_at")) > F.col("snapshot_date")).dropDuplicates(["entry_id"])
     pairs = pair_rollup(late, ["month"])
     return eligible_pairs(t, cfg, pairs).groupBy("month", "client").agg(
         F.sum("entries").cast("bigint").alias("late_entries"), hours_double(F.sum("hours")).alias("late_hours"))

@@ -114,7 +114,8 @@ def hours_forecast(t: Tables, cfg: JobConfig, as_of: date, history_months: int =
     _, hi = trailing_months(as_of, 1)
     last_idx = (hi // 10000) * 12 + (hi // 100) % 100 - 1
     first_idx = last_idx - history_months + 1
-    hist = monthly_hours_history(t, cfg).withColumn(
+    first_key = (first_idx // 12 * 100 + first_idx % 12 + 1) * 100
+    hist = monthly_hours_history(t, cfg, (first_key, last_idx // 12 * 10000 + (last_idx % 12 + 1) * 100 + 99)).withColumn(
         "idx", (F.col("work_month") / 100).cast("int") * 12 + F.col("work_month") % 100 - 1)
     hist = hist.where(F.col("idx").between(first_idx, last_idx))
     # x counts months from the window's first month: 0 .. n - 1.
