@@ -35,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 # Elements that are never main text, and values of class, id or role that say the same of others, alone or joined ("cookie-notice").
-ASIDE = frozenset("nav footer aside form button select dialog menu head figure".split())
+ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
@@ -50,13 +50,16 @@ def _says_aside(names: str) -> bool:
 _named_aside = Remembered(_says_aside)
 
 
-def _is_aside(name: str, rest: str, inside: bool, nested: bool) -> bool:
-    """Whether an element looks like a menu, notice and the like; ``nested`` if it is in an article."""
+def _is_aside(name: str, rest: str, inside: bool, nested: bool, code: bool) -> bool:
+    """Whether an element looks like a menu, notice and the like; ``nested`` if it is in an article.
+
+    Names of elements in a line of text or in ``code`` say what the words are, as in a listing's comments.
+    """
     if name in ("html", "body", "main") or name == "article" and not nested:
         return False
     if name in ASIDE or name == "header" and not inside:
         return True
-    return "=" in rest and any(_named_aside["".join(found).lower()] for found in NAMED.findall(rest))
+    return "=" in rest and not code and name not in INLINE and any(_named_aside["".join(found).lower()] for found in NAMED.findall(rest))
 
 
 def _token(path: int, text: str) -> int:
@@ -106,7 +109,8 @@ def parse(html: str) -> list[tuple[str | None, int, bool]]:
             _, path, article, aside = stack[-1]
         path = _paths[path, name]
         runs.append((text, path, article, aside))
-        if _is_aside(name, token["rest"], article > 0, open_tags["article"] > 0):
+        if _is_aside(name, token["rest"], article > 0, open_tags["article"] > 0,
+                     open_tags["pre"] + open_tags["code"] > 0):
             asides.append(aside)
             aside = len(asides) - 1
             if name == "form":

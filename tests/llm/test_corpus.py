@@ -191,6 +191,13 @@ def test_archives(spark):
         assert (row.record_type, row.refers_to) == (("revisit", "2") if key == 1 else ("response", None))
 
 
+def test_words_of_the_article_stay_whatever_their_elements():
+    """Figures with listings and quotations, and inline elements or lines of code with the names of asides."""
+    page = ('<article><p>Open <span class="menu">File</span> first.</p><figure><pre>x = 1 <span class="comment"># set x</span>'
+            '<div class="comment"># more</div></pre><figcaption>A listing</figcaption></figure><div class="comment">Nice!</div></article>')
+    assert main_text.main_text(page) == "Open File first.\nx = 1 # set x\n# more\nA listing"
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a = "</p><article>no</article>";</script></head><body>
     <header>Site</header><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies</div>
