@@ -25,6 +25,8 @@ from horaria.operators import rollups as U
 from horaria.operators.aliases import alias_closure as _alias_closure
 from horaria.operators.contracts import contract_burn_down as _burn_down
 from horaria.operators.requests import link_requests
+from horaria.operators.terms import hours_by_terms
+from horaria.operators.timesheets import missing_timesheets as _missing_timesheets
 from horaria.plans import documents as D
 from horaria.plans.monthly import monthly_refresh as _monthly, monthly_run_summary as _monthly_summary, run_monthly
 from horaria.plans.restatement import SumStore
@@ -411,6 +413,14 @@ def contract_burn_down(spark, root):
     return _burn_down(_t(spark, root), CFG, AS_OF)
 
 
+def hours_by_terms_in_force(spark, root):
+    return hours_by_terms(_t(spark, root), CFG)
+
+
+def missing_timesheets(spark, root):
+    return _missing_timesheets(_t(spark, root), CFG, AS_OF)
+
+
 def validate_client_rules(spark, root):
     return Q.validate_client_rules(_t(spark, root).client_rules)
 
@@ -476,6 +486,21 @@ def streaming_month_progress(spark, root):
     return J.run_to_end(run, spark).select("client_id", "analyst_id", "hours")
 
 
+def continuous_weekly_job(spark, root):
+    """What the last run credited, with the clients that are not in the registry the job began with."""
+    from horaria.streaming import jobs as J
+    from horaria.streaming.weekly import WeeklyStream
+    t = _t(spark, root)
+    store = _new_store(spark)
+    start = store.write(State(t.registry, t.month_snapshots, t.month_progress))
+    job = WeeklyStream(t, store, AS_OF, scratch_path(spark, "stream-weekly"), CFG)
+    job.run_available(J.entry_stream(spark, f"{root}/time_entries.parque[t]"))
+    last = job.settle()
+    before = store.read(start).registry.select(F.coalesce("name", F.lit("")).alias("_name")).distinct()
+    return store.side_table("credited", last).join(before, F.col("client") == F.col("_name"), "left").select(
+        "client", "analyst_id", "client_id", F.col("_name").isNull().alias("is_new"), "hours")
+
+
 def streaming_entry_dedup(spark, root):
     from horaria.schemas import TIME_ENTRIES
     from horaria.streaming import jobs as J

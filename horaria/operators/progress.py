@@ -48,6 +48,12 @@ def resolved_weekly_groups(resolved: DataFrame) -> DataFrame:
         "client", "initials", "client_id", "analyst_id", hours_double(F.col("hours_dec")).alias("hours"))
 
 
+def credited_clients(resolved: DataFrame) -> DataFrame:
+    """Credited hours per exact client name and analyst id."""
+    return (resolved.where(_known() & F.col("analyst_id").isNotNull())
+            .groupBy("client", "analyst_id", "client_id").agg(hours_double(F.sum("hours_dec")).alias("hours")))
+
+
 def unknown_analysts(resolved: DataFrame) -> DataFrame:
     """Groups of known clients whose initials have no analyst id."""
     return resolved.where(_known() & F.col("analyst_id").isNull()).select(

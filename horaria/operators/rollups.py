@@ -69,7 +69,12 @@ def hours_by_client(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
 
 def month_groups(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
     """Hours per exact (client, initials) for a date-key range, with entry counts."""
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
+    return groups_of_pairs(t, cfg, pair_rollup(
+        counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation)))
+
+
+def groups_of_pairs(t: Tables, cfg: JobConfig, pairs: DataFrame) -> DataFrame:
+    """Hours per exact (client, initials) from sums per project and staff member."""
     g = eligible_pairs(t, cfg, pairs)
     sums = [F.sum("hours").alias("hours_dec"), F.sum("entries").alias("entries")]
     if not cfg.collation:

@@ -11,6 +11,9 @@ name is taken.  So of several runs that start from one version, one publishes an
 the others are told to start again; a run that stops while it publishes leaves
 at most a hidden file, which blocks nobody.  The shared folder must be on a file
 system with atomic renames, as HDFS and local disks are.
+
+A version made from a batch of a stream names that batch in its commit record, so a batch that
+is processed again after a restart is recognised and not published twice.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("registry", T.StringType()),
     T.StructField("snapshots", T.StringType()),
     T.StructField("progress", T.StringType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 
@@ -93,6 +97,20 @@ class StateStore:
         folder = commit["registry"].rsplit("/", 1)[0]
         return self.spark.read.parquet(f"{folder}/{name}")
 
+    def version_of(self, batch: str) -> int | None:
+        """The version that was made from a stream's batch, None if there is none."""
+        commits = self._commits()
+        row = commits and commits.where(F.col("batch") == batch).first()
+        return row["version"] if row else None
+
+    def last_batch(self, prefix: str) -> dict | None:
+        """The newest commit record whose batch name is the prefix and a number."""
+        commits = self._commits()
+        row = commits and commits.where(
+            F.startswith("batch", F.lit(prefix)) & F.substr("batch", F.lit(len(prefix) + 1)).rlike("^[0-9]+$")
+        ).orderBy(F.col("version").desc()).first()
+        return row.asDict() if row else None
+
     def _commit(self, version: int) -> dict | None:
         commits = self._commits()
         if commits is None:
@@ -101,12 +119,13 @@ class StateStore:
         return row[0].asDict() if row else None
 
     def write(self, state: State, changed: tuple[str, ...] = ("registry", "snapshots", "progress"),
-              side: dict[str, DataFrame] | None = None, based_on: int | None = None) -> int:
+              side: dict[str, DataFrame] | None = None, based_on: int | None = None, batch: str | None = None) -> int:
         """Write the changed tables to a new version and publish it; returns the version.
 
         ``based_on`` is the version that ``state`` was made from (0: none); the next one is refused if it exists by then.
         By default that is the latest version now.  ``side`` tables (run reports such as warnings and counts) are
         written into the same version folder before the commit, so a run's reports are published with its state.
+        ``batch`` names the batch of a stream that the version is made from.
         """
         if based_on is None:
             based_on = (self.latest() or {"version": 0})["version"]
@@ -123,7 +142,8 @@ class StateStore:
                 paths[name] = path
             else:
                 paths[name] = prev[name]
-        self._publish(version, {"version": version, "committed_at": datetime.now(timezone.utc).isoformat(), **paths})
+        self._publish(version, {"version": version, "committed_at": datetime.now(timezone.utc).isoformat(),
+                                "batch": batch, **paths})
         return version
 
     def _publish(self, version: int, record: dict) -> None:
@@ -148,18 +168,21 @@ class StateStore:
                 raise
             raise StaleStateError(f"version {version} was published by another run") from None
 
-    def update(self, attempt: Callable, initial: State, attempts: int = 3) -> tuple[int, object]:
+    def update(self, attempt: Callable, initial: State, attempts: int = 3, batch: str | None = None) -> tuple[int, object]:
         """Publish what ``attempt`` makes of the latest state (of ``initial`` in an empty store).
 
         ``attempt(state)`` returns the new state, the names of its changed tables, side tables, and a value to hand back
-        beside the version.  It is called again on the new latest state if another run publishes first.
+        beside the version.  It is called again on the new latest state if another run publishes first.  If the stream's
+        ``batch`` has a version already, that one is returned, without a value.
         """
         for left in reversed(range(attempts)):
+            if batch and (published := self.version_of(batch)):
+                return published, None
             latest = self.latest()
             based_on = latest["version"] if latest else 0
             state, changed, side, value = attempt(self.read(based_on) if latest else initial)
             try:
-                return self.write(state, changed, side, based_on), value
+                return self.write(state, changed, side, based_on, batch), value
             except StaleStateError:
                 if not left:
                     raise

@@ -103,19 +103,20 @@ def weekly_run_summary(result: WeeklyResult) -> DataFrame:
 
 
 def run_weekly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig(), initial: State | None = None,
-               attempts: int = 3) -> tuple[int, WeeklyResult]:
+               attempts: int = 3, groups: DataFrame | None = None, batch: str | None = None) -> tuple[int, WeeklyResult]:
     """Run the weekly job against the store's latest version and publish a new one.
 
     The month's groups are written out once, and everything the run stores follows from them.  If another run publishes
-    first, this one starts again from its version.
+    first, this one starts again from its version.  A stream passes the ``groups`` it has summed and the name of its ``batch``.
     """
     check_rules(t)
     checkpoint_root(t.spark)
-    groups = weekly_groups(t, cfg, as_of).checkpoint()
+    groups = (weekly_groups(t, cfg, as_of) if groups is None else groups).checkpoint()
 
     def attempt(state: State) -> tuple[State, tuple[str, ...], dict[str, DataFrame], WeeklyResult]:
         result = weekly_progress(t, cfg, as_of, state, groups)
-        side = {"unknown_analysts": P.unknown_analysts(result.resolved), "run_summary": weekly_run_summary(result)}
+        side = {"unknown_analysts": P.unknown_analysts(result.resolved), "run_summary": weekly_run_summary(result),
+                "groups": groups, "credited": P.credited_clients(result.resolved)}
         return result.state, ("registry", "snapshots", "progress"), side, result
 
-    return store.update(attempt, initial or State(t.registry, t.month_snapshots, t.month_progress), attempts)
+    return store.update(attempt, initial or State(t.registry, t.month_snapshots, t.month_progress), attempts, batch)
