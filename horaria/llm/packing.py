@@ -3,7 +3,9 @@
 Documents longer than a sequence are cut into full sequences and a rest. The rests are dealt to
 windows by multiway differencing: each partial partition is a list of window sums, and the two
 whose sums differ most are merged, largest sums onto smallest, until one near-equal partition is left. If
-a window then exceeds the capacity, the same pieces are dealt to one window more.
+a window then exceeds the capacity, the same pieces are dealt to more windows. Where that would leave
+too much padding, as with many rests of over half a sequence, what exceeds the capacity is cut off and
+fills the room of other windows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from horaria.llm.words import Remembered, chunks
 
 # Text packed together; its last window may be half empty, among about 300.
 CHUNK_BYTES = 5_000_000
+# Share of padding up to which rests stay whole.
+PADDING = 0.02
 
 
 def balanced(sizes: list[int], windows: int) -> list[list[int]]:
@@ -62,16 +66,42 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
     rests = [(i, n - n % capacity, n % capacity) for i, n in enumerate(lengths) if n % capacity]
     sizes = [n for _, _, n in rests]
     total = sum(sizes)
-    windows = -(-total // capacity)
-    while windows:
+    windows = least = -(-total // capacity)
+    fewest = None
+    while windows and (windows == least or windows * capacity * (1 - PADDING) <= total):
         groups = balanced(sizes, windows)
         most = max(sum(sizes[i] for i in group) for group in groups)
         if most <= capacity:
             return full + [[rests[i] for i in group] for group in groups if group]
+        fewest = fewest or groups
         # As many more as leave room for the imbalance just seen.
         room = capacity - (most - total // windows)
-        windows = max(windows + 1, -(-total // room) if room > 0 else 0)
-    return full
+        windows = max(windows + 1, -(-total // room) if room > 0 else least * 2)
+    return full + levelled([[rests[i] for i in group] for group in fewest or []], capacity)
+
+
+def levelled(groups: list[list[tuple[int, int, int]]], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """The pieces of ``groups`` with what exceeds the capacity of one moved to others, which must have room for it."""
+    kept, over = [], []
+    for group in groups:
+        room, pieces = capacity, []
+        for i, start, length in group:
+            fits = min(length, room)
+            if fits:
+                pieces.append((i, start, fits))
+            if fits < length:
+                over.append((i, start + fits, length - fits))
+            room -= fits
+        kept.append((room, pieces))
+    for room, pieces in kept:
+        while room and over:
+            i, start, length = over.pop()
+            fits = min(length, room)
+            pieces.append((i, start, fits))
+            if fits < length:
+                over.append((i, start + fits, length - fits))
+            room -= fits
+    return [pieces for _, pieces in kept if pieces]
 
 
 class Encoder:

@@ -176,6 +176,18 @@ def test_differencing_balances():
     assert sum(sums) == sum(sizes) and max(sums) - min(sums) < 200
 
 
+@pytest.mark.parametrize("lengths", [[2500] * 400, [4097] * 30, [1], [4096, 4096], [], list(range(1, 9000, 97))])
+def test_padding_is_less_than_a_window_or_two_percent(lengths):
+    sequences = packing.packed(lengths, 4096)
+    assert all(0 < sum(length for *_, length in pieces) <= 4096 for pieces in sequences)
+    covered = {i: 0 for i in range(len(lengths))}
+    for i, start, length in sorted(piece for pieces in sequences for piece in pieces):
+        assert start == covered[i] and length > 0
+        covered[i] += length
+    assert list(covered.values()) == lengths
+    assert len(sequences) * 4096 <= max(sum(lengths) / (1 - packing.PADDING), sum(lengths) + 4095)
+
+
 def test_archives(spark):
     long = "<p>" + "a" * 1200
     rows = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "http://a/4", "short"),
