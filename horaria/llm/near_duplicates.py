@@ -180,7 +180,7 @@ def one_of_each(docs: DataFrame, text: str = "text", shingle: int = 4, distance:
     Repeated rows are one group, so one of them stays. Rows whose ``order`` is null come last.
     """
     rows = saved(docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"),
-                             F.monotonically_increasing_id().alias("row")), "numbered-documents")
+                             F.monotonically_increasing_id().alias("row")), "numbered-documents", "zstd")
     # A key that sorts like the wanted order and is different for each row.
     keyed = rows.select(F.struct(F.col("doc")[order].isNull().alias("last"), F.col("doc")[order].alias("first"),
                                  "row").alias("key"), F.col("doc")[text].alias("text"))

@@ -132,5 +132,5 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source", least
 
 def accepted(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their own columns."""
-    judged = judge(saved(measure(docs), "quality-measured"))
+    judged = judge(saved(measure(docs), "quality-measured", "zstd"))
     return judged.where("measured.kept").select("doc.*")
