@@ -32,7 +32,7 @@ from horaria.plans.monthly import monthly_refresh as _monthly, monthly_run_summa
 from horaria.plans.restatement import SumStore
 from horaria.plans.state import StaleStateError, State, StateStore
 from horaria.plans.weekly import (
-    run_weekly, weekly_groups, weekly_progress as _weekly, weekly_run_summary as _weekly_summary)
+    run_weekly, run_weekly_aliased, weekly_groups, weekly_progress as _weekly, weekly_run_summary as _weekly_summary)
 from horaria.schemas import REGISTRY_COLUMNS
 from horaria.sources import state_docs as S
 from horaria.sources.ingest import ingest_time_entries as _ingest
@@ -43,6 +43,7 @@ CFG = JobConfig()
 AS_OF: date = DEFAULT_AS_OF
 BOTH_DUE = date(2026, 6, 1)  # a Monday and the first of a month
 HISTORY_FIRST, HISTORY_LAST = "202401", "202607"
+FIRST_RUN, LAST_RUN = date(2024, 1, 1), date(2026, 6, 29)  # Mondays
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -251,6 +252,10 @@ def weekly_progress_rerun(spark, root):
     return store.read().progress
 
 
+def weekly_progress_aliased(spark, root):
+    return run_weekly_aliased(_t(spark, root), _new_store(spark), AS_OF, CFG)
+
+
 def weekly_document_run(spark, root):
     t = _t(spark, root)
     return D.run_weekly_document(t, t.state_docs, AS_OF, scratch_path(spark, "weekly-document"), CFG)
@@ -355,6 +360,10 @@ def monthly_progress_backfill(spark, root):
     return H.monthly_progress_backfill(_t(spark, root), CFG, HISTORY_FIRST, HISTORY_LAST)
 
 
+def weekly_run_history(spark, root):
+    return H.weekly_run_history(_t(spark, root), CFG, FIRST_RUN, LAST_RUN)
+
+
 def snapshot_drift(spark, root):
     t = _t(spark, root)
     return H.snapshot_drift(t, H.monthly_progress_backfill(t, CFG, HISTORY_FIRST, HISTORY_LAST))

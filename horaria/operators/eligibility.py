@@ -105,13 +105,17 @@ def entries_with_staff(entries: DataFrame, staff: DataFrame) -> DataFrame:
         *ENTRY_COLUMNS, "initials", "team")
 
 
+def named_projects(t: Tables, cfg: JobConfig) -> DataFrame:
+    """Projects under the client names that the jobs use: as they are, or with aliases resolved."""
+    if not cfg.resolve_aliases:
+        return t.projects
+    from horaria.operators.aliases import alias_closure
+    return alias_resolved_projects(t.projects, alias_closure(t.client_aliases))
+
+
 def job_projects(t: Tables, cfg: JobConfig) -> DataFrame:
     """Projects as the jobs see them: optionally alias-resolved, then status-filtered."""
-    projects = t.projects
-    if cfg.resolve_aliases:
-        from horaria.operators.aliases import alias_closure
-        projects = alias_resolved_projects(projects, alias_closure(t.client_aliases))
-    return counted_status_projects(projects, cfg.statuses, cfg.collation)
+    return counted_status_projects(named_projects(t, cfg), cfg.statuses, cfg.collation)
 
 
 def eligible_projects(t: Tables, cfg: JobConfig) -> DataFrame:

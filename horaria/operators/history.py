@@ -149,6 +149,35 @@ def monthly_progress_backfill(t: Tables, cfg: JobConfig, first: str, last: str,
             .agg(hours_double(F.sum("hours_dec")).alias("hours")))
 
 
+def weekly_run_history(t: Tables, cfg: JobConfig, first: date, last: date) -> DataFrame:
+    """What the weekly job would have stored on each Monday from ``first`` to ``last``, from the hours logged by then.
+
+    An entry counts from the first Monday of its work month on or after the day it was logged, and in the month's later
+    runs. So entries are summed once by that first run, and only those small sums are repeated for later runs.
+    ``added_hours`` are what a pair gained since the month's previous run.
+    """
+    lo, hi = (day.year * 12 + day.month - 1 for day in (first, last))
+    e = counted_entries(t, *_key_bounds(lo, hi), [cfg.scenario], [*_COLS, "logged_at"])
+    month = F.to_date((F.col("date_key") / 100).cast("int").cast("string"), "yyyyMM")
+    e = e.where(is_calendar_key(F.col("date_key"))).withColumn("month_start", month)
+
+    def monday_from(day: Column) -> Column:
+        return F.next_day(F.date_sub(day, 1), "MON")
+
+    last_run = F.least(F.date_sub(monday_from(F.add_months("month_start", 1)), 7), F.lit(last))
+    since = monday_from(F.greatest("month_start", utc_day(F.col("logged_at")), F.lit(first)))
+    pairs = pair_rollup(e.withColumn("since", since).where(F.col("since") <= last_run), ["month_start", "since"])
+    groups = eligible_pairs(t, cfg, pairs).groupBy("month_start", "since", "client", "initials").agg(
+        F.sum("hours").alias("hours_dec"))
+    resolved = P.resolve_groups(groups, t.registry, t.analyst_map).where(
+        F.col("client_id").isNotNull() & (F.col("client_id") != "") & F.col("analyst_id").isNotNull())
+    runs = F.explode(F.sequence("since", last_run, F.expr("interval 7 days")))
+    return (resolved.withColumn("run_date", runs)
+            .groupBy("run_date", F.date_format("run_date", "yyyyMM").alias("month"), "client_id", "analyst_id")
+            .agg(hours_double(F.sum("hours_dec")).alias("hours"),
+                 hours_double(F.sum(F.when(F.col("since") == F.col("run_date"), F.col("hours_dec")))).alias("added_hours")))
+
+
 def snapshot_drift(t: Tables, recomputed: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Stored progress that no longer matches what the entries now give."""
     months = t.month_snapshots.select("month").distinct()

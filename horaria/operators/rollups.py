@@ -69,8 +69,13 @@ def hours_by_client(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
 
 def month_groups(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
     """Hours per exact (client, initials) for a date-key range, with entry counts."""
-    return groups_of_pairs(t, cfg, pair_rollup(
-        counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation)))
+    return groups_of_pairs(t, cfg, month_pairs(t, cfg, lo, hi))
+
+
+def month_pairs(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
+    """Logged hours per project and staff member for a date-key range, before any rule."""
+    return pair_rollup(
+        counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
 
 
 def groups_of_pairs(t: Tables, cfg: JobConfig, pairs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from horaria.config import JobConfig
 from horaria.functions.dates import current_month, month_key
 from horaria.operators import progress as P
-from horaria.operators.rollups import month_groups
+from horaria.operators.eligibility import named_projects
+from horaria.operators.rollups import groups_of_pairs, month_groups, month_pairs
 from horaria.plans.monthly import check_rules
 from horaria.plans.state import State, StateStore
 from horaria.session import checkpoint_root
@@ -73,7 +74,7 @@ def weekly_progress(t: Tables, cfg: JobConfig, as_of: date, state: State | None
     resolved = P.resolve_groups(g, st.registry, t.analyst_map)
     unresolved = P.unresolved_clients(resolved, st.registry)
     new_names = P.new_client_names(unresolved)
-    enriched = P.enrich_new_clients(new_names, t.projects, cfg)
+    enriched = P.enrich_new_clients(new_names, named_projects(t, cfg), cfg)
     return WeeklyResult(month, g, resolved, unresolved, new_names, enriched, st, as_of)
 
 
@@ -120,3 +121,21 @@ def run_weekly(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobCo
         return result.state, ("registry", "snapshots", "progress"), side, result
 
     return store.update(attempt, initial or State(t.registry, t.month_snapshots, t.month_progress), attempts, batch)
+
+
+def run_weekly_aliased(t: Tables, store: StateStore, as_of: date, cfg: JobConfig = JobConfig()) -> DataFrame:
+    """Run the weekly job with client aliases resolved, and set what it stored beside what a plain run would have.
+
+    ``hours`` are those of the stored run, ``plain_hours`` those of the plain one, null where a run lacks the row.
+    ``gained_hours`` is negative where a client rule now binds a variant's hours, or they moved to another id. Both runs
+    follow from the same sums per project and staff member, so the entries are read once.
+    """
+    checkpoint_root(t.spark)
+    pairs = month_pairs(t, cfg, *current_month(as_of)).checkpoint()
+    aliased, plain = (replace(cfg, resolve_aliases=on) for on in (True, False))
+    version, result = run_weekly(t, store, as_of, aliased, groups=groups_of_pairs(t, aliased, pairs))
+    without = weekly_progress(t, plain, as_of, result.state_before, groups_of_pairs(t, plain, pairs)).progress
+    keys = ["month", "client_id", "analyst_id"]
+    both = store.read(version).progress.join(without.withColumnRenamed("hours", "plain_hours"), keys, "full_outer")
+    gained = F.coalesce("hours", F.lit(0.0)) - F.coalesce("plain_hours", F.lit(0.0))
+    return both.select(*keys, "hours", "plain_hours", F.round(gained, 2).alias("gained_hours"))

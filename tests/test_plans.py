@@ -34,7 +34,7 @@ def test_month_range_reaches_scan(spark, name):
 
 
 ONE_PASS = HEADLINE + ["registry_changes", "weekly_run_summary", "enrich_new_clients", "hours_forecast",
-                       "monthly_hours_history", "snapshot_drift", "quarantine_time_entries"]
+                       "monthly_hours_history", "snapshot_drift", "quarantine_time_entries", "weekly_run_history"]
 
 
 @pytest.mark.parametrize("name", ONE_PASS)
