@@ -20,7 +20,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horaria.llm.tables import saved
@@ -198,7 +198,7 @@ def _marks(rare: DataFrame) -> np.ndarray:
 
 
 def learn(docs: DataFrame, counted: DataFrame, text: str = "text", symbol_share: float = 1e-4, symbol_count: int = 1000,
-          least_count: int = 4, least_gain: float = 20.0, common: float = 2e-6) -> Tree:
+          least_count: int = 4, least_gain: float = 20.0, common: float = 3e-7) -> Tree:
     """The tree of ``docs``, whose words are ``counted``.
 
     A word or ending is a symbol if it occurs ``symbol_count`` times or has ``symbol_share`` of all words; a successor needs
@@ -246,7 +246,7 @@ def learn(docs: DataFrame, counted: DataFrame, text: str = "text", symbol_share:
 
 
 def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id", text: str = "text",
-          common: float = 2e-6) -> DataFrame:
+          common: float = 3e-7) -> DataFrame:
     """Scores of every whole text; a null text counts as empty, and repeated rows are scored each.
 
     ``key``; ``n_tokens`` (words and the end); ``n_known`` of them in the counts; ``train_tokens``; ``base_score``, the log10
@@ -288,21 +288,24 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
         run, f"key {kind}, n_tokens long, n_known long, base double, gain double, "
              "entries array<long>, rare array<struct<code: long, gain: float, entries: array<long>>>")
     marked = saved(marked.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = marked.select("row", F.inline("rare")).join(counted.select("code", "n"), "code", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"), F.count("n").alias("more_known"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("gain"))).alias("more_gain"),
-        F.flatten(F.collect_list(F.when(F.col("n").isNotNull() & (F.size("entries") > 0), F.col("entries")))).alias("more_entries"))
-    sum_of = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
-    base = sum_of("base", "more_base") - F.col("n_tokens") * log(total + 0.5 * (distinct + 1), 10)
-    scored = marked.drop("rare").join(rest, "row", "left")
-    if len(tree.marks):
-        scored = saved(scored, "scored-words")
-        keys = F.explode(F.concat("entries", F.coalesce("more_entries", F.array().cast("array<long>"))))
-        joined = scored.select("row", keys.alias("entry")).join(
-            table.where(F.col("n") < tree.often).select(F.col("key").alias("entry"), F.col("gain").alias("of_entry")), "entry")
-        scored = scored.join(joined.groupBy("row").agg(F.sum("of_entry").alias("of_entries")), "row", "left") \
-                       .withColumn("gain", F.col("gain") + F.coalesce("of_entries", F.lit(0.0)))
+
+    def part(entry: Column, base: Column = F.lit(0.0), gain: Column = F.lit(0.0), known: int = 0) -> Column:
+        return F.struct(entry.alias("entry"), base.alias("more_base"), gain.cast("double").alias("more_gain"),
+                        F.lit(known).cast("long").alias("more_known"))
+
+    # Unknown words drop out here. A word's own part has an entry of its own, so that it spreads like the others.
+    words = marked.select("row", F.inline("rare")).join(counted.where(F.col("n") < common * total).select("code", "n"), "code")
+    own = part(-1 - F.col("row"), F.log10(F.col("n") + 0.5), F.col("gain"), 1)
+    parts = words.select("row", F.inline(F.concat(F.array(own), F.transform("entries", lambda key: part(key))))).union(
+        marked.select("row", F.inline(F.transform("entries", lambda key: part(key)))))
+    rarer = table.where(F.col("n") < tree.often).select(F.col("key").alias("entry"), F.col("gain").alias("of_entry"))
+    sums = parts.join(rarer, "entry", "left").groupBy("row").agg(
+        F.sum("more_base").alias("more_base"), F.sum("more_known").alias("more_known"),
+        F.sum(F.col("more_gain") + F.coalesce("of_entry", F.lit(0.0))).alias("more_gain"))
+    sum_of = lambda name: F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))
+    scored = marked.drop("rare", "entries").join(sums, "row", "left").withColumn("n_known", sum_of("n_known"))
+    unknown = (F.col("n_tokens") - F.col("n_known")) * log(0.5, 10)
+    base = sum_of("base") + unknown - F.col("n_tokens") * log(total + 0.5 * (distinct + 1), 10)
     return scored.select(
-        F.col("key").alias(key), "n_tokens", sum_of("n_known", "more_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + sum_of("gain", "more_gain")).alias("score"))
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + sum_of("gain")).alias("score"))
