@@ -29,6 +29,7 @@ from horaria.llm.words import Remembered, chunks, mixed
 DEPTH = 2
 MARK_BITS = 27  # the bitmap of rarer entries has 2**27 bits, 16 MB
 CHUNK_BYTES = 4_000_000
+SCORED_BYTES = 1_500_000  # scoring holds several numbers for each word and each length of context
 KINDS = 2 * DEPTH  # contexts and successors of each length have keys of their own
 MARKS = bytes(x for x in range(33, 128) if not chr(x).isalnum())
 LAST = np.iinfo(np.int64).max  # closes each sorted array of keys, so that every search ends at an entry
@@ -261,7 +262,7 @@ def score(docs: DataFrame, tree: Tree, counted: DataFrame, key: str = "doc_id",
     table, tree = tree.table, replace(tree, table=None)  # tasks have the common entries only
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches, "text", CHUNK_BYTES):
+        for rows, texts in chunks(batches, "text", SCORED_BYTES):
             tokens, starts = _tokens(texts)
             symbols = tree.symbols(tokens)
             keys, gains, joined = map(np.stack, zip(*tree.lookups(
