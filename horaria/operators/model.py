@@ -14,6 +14,7 @@ from horaria.functions.text import normalize_text, strip_ws
 from horaria.operators.history import monthly_hours_history
 from horaria.operators.registry import name_key
 from horaria.operators.rollups import contract_profile
+from horaria.session import checkpoint_root
 from horaria.sources.tables import Tables
 
 TYPES = ["monthly", "package", "other"]
@@ -52,13 +53,15 @@ def labelled_clients(t: Tables, cfg: JobConfig) -> DataFrame:
     """Registry records with their client's features and a label from the stored type.
 
     ``label`` is 0, 1 or 2 for a stored ``monthly``, ``package`` or ``other``
-    (any case, surrounding white space ignored) and NULL otherwise.
+    (any case, surrounding white space ignored) and NULL otherwise.  A record
+    without projects has zeros for features, and the type that the jobs give such clients.
     """
     reg = t.registry.select("pos", "id", "name", "type", "auto_added", name_key(F.col("name")).alias("key"))
     stored = F.lower(normalize_text(F.col("type")))
     label = (F.when(stored == TYPES[0], 0.0).when(stored == TYPES[1], 1.0).when(stored == TYPES[2], 2.0)
              .otherwise(F.lit(None).cast("double")))
-    return reg.join(client_features(t, cfg), "key", "inner").withColumn("label", label)
+    return (reg.join(client_features(t, cfg), "key", "left").fillna(0.0, FEATURES)
+            .fillna("other", ["rule_type"]).withColumn("label", label))
 
 
 def type_pipeline():
@@ -87,9 +90,11 @@ def client_type_model(t: Tables, cfg: JobConfig) -> DataFrame:
 
     Labels are the stored types of records that no job created; features come
     from the client's projects and logged hours.  Training is Spark ML's
-    multinomial logistic regression, so it runs on the executors.
+    multinomial logistic regression, so it runs on the executors.  It passes over
+    its data many times, so the records are written out first and the entries read once.
     """
-    data = labelled_clients(t, cfg)
+    checkpoint_root(t.spark)
+    data = labelled_clients(t, cfg).checkpoint()
     auto = F.coalesce(F.col("auto_added"), F.lit(False))
     model = type_pipeline().fit(data.where(~auto & F.col("label").isNotNull()))
     return suggested_types(model, data.where(auto))

@@ -8,7 +8,7 @@ from builders import project, record, tables
 from compare import data_root
 from horaria import catalog as C
 from horaria.config import JobConfig
-from horaria.operators.model import TYPES, labelled_clients, suggested_types, type_pipeline
+from horaria.operators.model import TYPES, client_type_model, labelled_clients, suggested_types, type_pipeline
 
 
 def _month_index(yyyymm: int) -> int:
@@ -67,3 +67,12 @@ def test_type_model_predicts_held_out_types(spark):
     accuracy = sum(r["suggested_type"] == r["stored_type"] for r in rows) / len(rows)
     assert accuracy >= 0.9
     assert all(0.0 < r["confidence"] <= 1.0 for r in rows)
+
+
+def test_every_record_that_a_job_added_gets_a_type(spark):
+    # Made-up clients; the last one has no project.
+    projects = [p for i in range(12) for p in _client(i, "mantencion" if i % 2 else "proyecto", None, "Soporte")]
+    registry = [record(i, f"c{i}", f"Client {i:03d}", type_="monthly" if i % 2 else "other", auto=i > 9) for i in range(13)]
+    rows = {r["id"]: r for r in client_type_model(tables(spark, projects=projects, registry=registry), JobConfig()).collect()}
+    assert {id_: r["suggested_type"] for id_, r in rows.items() if id_ != "c12"} == {"c10": "other", "c11": "monthly"}
+    assert rows["c12"]["rule_type"] == "other" and rows["c12"]["suggested_type"] in TYPES
