@@ -78,15 +78,22 @@ def corrected(t: Tables, cfg: JobConfig, stored: MonthSums, delivered: DataFrame
     """Stored sums after more deliveries.
 
     Only the delivered entries are looked up, in the ledger or among the loaded entries: their former rows leave the sums and
-    their new ones join.  Sums that no delivered entry touches are carried over.
+    their new ones join.  Sums that no delivered entry touches are carried over.  One aggregation finds both rows of an entry.
     """
-    new = latest_rows(delivered)
-    ids = new.select("entry_id")
-    former = latest_rows(as_ledger(t.time_entries).join(ids, "entry_id", "left_semi"), stored.ledger.join(ids, "entry_id", "left_semi"))
-    known = former.select("entry_id", F.coalesce("revision", F.lit(-2 ** 31)).alias("known"))
-    news = new.join(known, "entry_id", "left").where("known is null or revision > known").drop("known")
-    out = former.join(news.select("entry_id"), "entry_id", "left_semi")
-    moved = current_entries(news).withColumn("weight", F.lit(1)).unionByName(current_entries(out).withColumn("weight", F.lit(-1)))
+    ids = delivered.select("entry_id")
+    known = [rows.select(*LEDGER_COLUMNS, F.lit(False).alias("is_new")).join(ids, "entry_id", "left_semi")
+             for rows in (as_ledger(t.time_entries), stored.ledger)]
+    rows = delivered.select(*LEDGER_COLUMNS, F.lit(True).alias("is_new")).unionByName(known[0]).unionByName(known[1])
+    whole = F.struct(*LEDGER_COLUMNS[1:])
+    changed = rows.groupBy("entry_id").agg(
+        F.max_by(whole, F.when(F.col("is_new"), F.struct("revision"))).alias("new"),
+        F.max_by(whole, F.when(~F.col("is_new"), F.struct("revision"))).alias("former"),
+    ).where(F.col("former").isNull() | (F.col("new.revision") > F.coalesce("former.revision", F.lit(-2 ** 31))))
+    news = changed.select("entry_id", "new.*")
+    both = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("weight")),
+                   F.struct(F.col("former").alias("row"), F.lit(-1).alias("weight")))
+    moved = changed.select("entry_id", F.inline(both)).where("row is not null").select("entry_id", "row.*", "weight")
+    moved = moved.where(~F.coalesce("withdrawn", F.lit(False)))
     sums = _added_up(stored.sums.select(*SUM_KEYS, "hours_dec", "entries").unionByName(_summed(t, cfg, moved, first, last)))
     return MonthSums(sums, latest_rows(stored.ledger, news))
 

@@ -4,13 +4,14 @@ import random
 
 import pytest
 
-from builders import record, tables
+from builders import entry, project, record, tables
 from compare import data_root
 from horaria import catalog
 from horaria.functions.text import fold_name
 from horaria.operators.changes import as_ledger, corrected, current_entries, first_sums, latest_rows, restated_progress
 from horaria.operators.history import monthly_progress_backfill
 from horaria.operators.requests import link_requests
+from horaria.schemas import TABLE_SCHEMAS
 from horaria.sources.tables import load_tables
 
 
@@ -45,6 +46,23 @@ def test_order_and_repeats_of_deliveries_change_nothing(spark):
     assert rows(restated_progress(state.sums, state.sums)) == rows(restated_progress(at_once.sums, at_once.sums))
 
 
+def test_sums_are_corrected_when_no_table_is_small_enough_to_broadcast(spark):
+    t = tables(spark, projects=[project(1, "A"), project(2, "B")], registry=[record(1, "c1", "A"), record(2, "c2", "B")],
+               time_entries=[entry(i, 1, 1, 20260401, 1) for i in range(4)])
+    rows = [(0, 1, 1, False, *entry(0, 2, 1, 20260401, 5)[1:]), (1, 1, 1, True, *entry(1, 1, 1, 20260401, 1)[1:]),
+            (9, 1, 1, None, *entry(9, 2, 1, 20260401, 2)[1:])]
+    changes = spark.createDataFrame(rows, TABLE_SCHEMAS["entry_changes"])
+    months = ("202604", "202604")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state = corrected(t, catalog.CFG, first_sums(t, catalog.CFG, *months), changes, *months)
+        found = {(r.client_id, float(r.hours_dec), r.entries) for r in state.sums.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {("c1", 2.0, 2), ("c2", 7.0, 2)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
