@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from horaria.config import JobConfig
 from horaria.functions.dates import is_calendar_key
 from horaria.functions.numbers import hours_double
-from horaria.operators.eligibility import eligible_pairs
+from horaria.operators.eligibility import eligible_pairs, one_per_entry
 from horaria.operators.progress import resolve_groups
 from horaria.schemas import ENTRY_COLUMNS
 from horaria.sources.tables import Tables
@@ -70,7 +70,7 @@ def _added_up(rows: DataFrame) -> DataFrame:
 
 def first_sums(t: Tables, cfg: JobConfig, first: str, last: str) -> MonthSums:
     """Sums over the loaded entries, before any change."""
-    entries = t.time_entries.dropDuplicates(["entry_id"]).withColumn("weight", F.lit(1))
+    entries = one_per_entry(t.time_entries).withColumn("weight", F.lit(1))
     return MonthSums(_added_up(_summed(t, cfg, entries, first, last)), as_ledger(t.time_entries).limit(0))
 
 

@@ -123,6 +123,17 @@ def eligible_projects(t: Tables, cfg: JobConfig) -> DataFrame:
     return rule_eligible_projects(job_projects(t, cfg), t.client_rules, cfg.collation)
 
 
+def one_per_entry(entries: DataFrame) -> DataFrame:
+    """One row per ``entry_id``.
+
+    Nearly every entry is the only one of its id, so a task keeps all its rows in memory to find the copies.  The number of
+    partitions is therefore the session's and stated: adaptive execution would merge them up to a size on disk that takes
+    over ten times as much memory here.
+    """
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.repartition(partitions, "entry_id").dropDuplicates(["entry_id"])
+
+
 def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
                     scenarios: Sequence[str] | None = None, columns: Sequence[str] = ENTRY_COLUMNS,
                     collation: str | None = None) -> DataFrame:
@@ -135,7 +146,7 @@ def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
     if scenarios is not None:
         e = e.where(collated(F.col("scenario"), collation).isin(list(scenarios)))
     cols = list(dict.fromkeys(["entry_id", *columns]))
-    return e.select(*cols).dropDuplicates(["entry_id"])
+    return one_per_entry(e.select(*cols))
 
 
 def eligible_entries(t: Tables, cfg: JobConfig, lo: int | None, hi: int | None) -> DataFrame:

@@ -27,7 +27,7 @@ def work_month(key: Column) -> Column:
 
 
 def _history_pairs(t: Tables, cfg: JobConfig, scenarios=None, bounds=(None, None)) -> DataFrame:
-    e = counted_entries(t, *bounds, scenarios or [cfg.scenario], _COLS + ["scenario"])
+    e = counted_entries(t, *bounds, scenarios or [cfg.scenario], _COLS + ["scenario"] if scenarios else _COLS)
     return e.withColumn("work_month", work_month(F.col("date_key")))
 
 
@@ -109,26 +109,29 @@ def _key_bounds(first_idx: int, last_idx: int) -> tuple[int, int]:
 def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_run: str) -> DataFrame:
     """Every run month's client summary, as the monthly job would have computed it then.
 
-    Each entry is offered to the few run months whose window can contain it,
-    kept for those whose integer bounds do, and summed per (project, staff,
-    run month) in one aggregation; no join against the list of months is
-    needed.
+    Entries are summed once per month before the run months are looked at.  Each sum is then offered to the few run
+    months whose window can contain it, and kept for those whose integer bounds do; no join against the list of months
+    is needed.
     """
     lo_idx, hi_idx = _month_range(first_run, last_run)
     n = cfg.months
     e = counted_entries(t, *_key_bounds(lo_idx - n, hi_idx - 1), [cfg.scenario], _COLS)
+    # Every month has the days 1 to 28, so the same windows contain them and the 1st stands for all; other days stay apart.
+    day = F.col("date_key") % 100
+    e = e.withColumn("date_key", F.when(day.between(1, 28), F.col("date_key") - day + 1).otherwise(F.col("date_key")))
+    pairs = eligible_pairs(t, cfg, pair_rollup(e, ["date_key"])).groupBy(
+        "client", "contract_hours", "kind", "modality", "date_key").agg(F.sum("hours").alias("hours"))
     yyyymm = (F.col("date_key") / 100).cast("int")
     clamped = (yyyymm / 100).cast("int") * 100 + F.least(F.greatest(yyyymm % 100, F.lit(1)), F.lit(12))
     nominal = month_index(clamped)
     # A key lies in run month R's window only when its (clamped) month is one
     # of the n months before R, whatever its day, so n candidates suffice.
-    cand = e.withColumn("run_idx", F.explode(F.sequence(nominal + 1, nominal + n)))
-    cand = cand.where(F.col("run_idx").between(lo_idx, hi_idx) &
-                      (F.col("date_key") >= month_start_key(F.col("run_idx") - n)) &
-                      (F.col("date_key") <= month_end_key(F.col("run_idx") - 1)))
-    pairs = pair_rollup(cand, ["run_idx"])
+    pairs = pairs.withColumn("run_idx", F.explode(F.sequence(nominal + 1, nominal + n)))
+    pairs = pairs.where(F.col("run_idx").between(lo_idx, hi_idx) &
+                        (F.col("date_key") >= month_start_key(F.col("run_idx") - n)) &
+                        (F.col("date_key") <= month_end_key(F.col("run_idx") - 1)))
     pairs = pairs.withColumn("run_month", month_from_index(F.col("run_idx")).cast("string"))
-    return summarize_clients(eligible_pairs(t, cfg, pairs), n, ["run_month"]).select(
+    return summarize_clients(pairs, n, ["run_month"]).select(
         "run_month", "client", "total_hours", "contract_hours", "avg_hours", "client_type")
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 from builders import entry, project, tables
 from horaria.config import JobConfig
 from horaria.functions.dates import add_months, date_key
+from horaria.operators.eligibility import counted_entries
 from horaria.operators.history import monthly_progress_backfill, trailing_average_backfill
 
 KEYS = [20260232, 20260200, 20261301, 20260000, 20269901, 20260229, 20260131, 20260101, 20261231, 20270100, 0]
@@ -36,3 +37,10 @@ def test_monthly_windows_keep_only_real_days(spark):
                time_entries=[entry(i, 10, 1, k, i) for i, k in enumerate(KEYS, start=1)])
     got = {(r["month"], r["hours"]) for r in monthly_progress_backfill(t, JobConfig(), "202501", "202712").collect()}
     assert got == {("202601", 15.0), ("202612", 9.0)}
+
+
+def test_copies_are_sought_in_all_partitions_of_the_session(spark):
+    t = tables(spark, time_entries=[entry(i // 2, 1, 1, 20260401, 1) for i in range(100)])
+    found = counted_entries(t)
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
