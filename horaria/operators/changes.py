@@ -70,7 +70,7 @@ def _added_up(rows: DataFrame) -> DataFrame:
 
 def first_sums(t: Tables, cfg: JobConfig, first: str, last: str) -> MonthSums:
     """Sums over the loaded entries, before any change."""
-    entries = one_per_entry(t.time_entries).withColumn("weight", F.lit(1))
+    entries = one_per_entry(t, t.time_entries).withColumn("weight", F.lit(1))
     return MonthSums(_added_up(_summed(t, cfg, entries, first, last)), as_ledger(t.time_entries).limit(0))
 
 

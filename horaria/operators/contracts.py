@@ -27,7 +27,7 @@ def contract_burn_down(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     starts = (counted_status_projects(t.projects, cfg.statuses).join(t.contract_starts, "project_id").join(packages, "client")
               .where(F.col("contract_hours") == F.col("contracted")).groupBy("client").agg(F.min("start_date").alias("start_date")))
     e = counted_entries(t, 10000101, date_key(as_of), [cfg.scenario], ["project_id", "staff_id", "hours", "date_key"])
-    pairs = pair_rollup(e.where(is_calendar_key(F.col("date_key"))), ["date_key"])
+    pairs = pair_rollup(t, e.where(is_calendar_key(F.col("date_key"))), ["date_key"])
     days = eligible_pairs(t, cfg, pairs).select("client", "date_key", "hours").join(packages.select("client"), "client", "left_semi") \
                                         .groupBy("client", "date_key").agg(F.sum("hours").alias("hours"))
     day = F.to_date(F.lpad(F.col("date_key").cast("string"), 8, "0"), "yyyyMMdd")

@@ -12,6 +12,7 @@ carries a large share of all rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from horaria.config import JobConfig
 from horaria.schemas import ENTRY_COLUMNS, PROJECT_COLUMNS
 from horaria.sources.tables import Tables
 
+TASK_ENTRIES = 500_000  # that a task holds in memory at once
+
 
 def collated(col: Column, collation: str | None) -> Column:
     """A string column compared under ``collation``, or as is when None."""
@@ -123,15 +126,27 @@ def eligible_projects(t: Tables, cfg: JobConfig) -> DataFrame:
     return rule_eligible_projects(job_projects(t, cfg), t.client_rules, cfg.collation)
 
 
-def one_per_entry(entries: DataFrame) -> DataFrame:
+def entry_partitions(t: Tables) -> int:
+    """Partitions for work that keeps a row for nearly every entry in memory: the session's, or more for a longer history."""
+    session = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(session, ceil(t.count("time_entries") / TASK_ENTRIES))
+
+
+def dealt(t: Tables, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that are nearly as many as the entries, dealt out by ``keys`` if the session has too few partitions for them."""
+    partitions = entry_partitions(t)
+    few = partitions > int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    return sums.repartition(partitions, *keys) if few else sums
+
+
+def one_per_entry(t: Tables, entries: DataFrame) -> DataFrame:
     """One row per ``entry_id``.
 
     Nearly every entry is the only one of its id, so a task keeps all its rows in memory to find the copies.  The number of
-    partitions is therefore the session's and stated: adaptive execution would merge them up to a size on disk that takes
-    over ten times as much memory here.
+    partitions is therefore stated: adaptive execution would merge them up to a size on disk that takes over ten times as
+    much memory here.
     """
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return entries.repartition(partitions, "entry_id").dropDuplicates(["entry_id"])
+    return entries.repartition(entry_partitions(t), "entry_id").dropDuplicates(["entry_id"])
 
 
 def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
@@ -146,7 +161,7 @@ def counted_entries(t: Tables, lo: int | None = None, hi: int | None = None,
     if scenarios is not None:
         e = e.where(collated(F.col("scenario"), collation).isin(list(scenarios)))
     cols = list(dict.fromkeys(["entry_id", *columns]))
-    return one_per_entry(e.select(*cols))
+    return one_per_entry(t, e.select(*cols))
 
 
 def eligible_entries(t: Tables, cfg: JobConfig, lo: int | None, hi: int | None) -> DataFrame:
@@ -158,13 +173,16 @@ def eligible_entries(t: Tables, cfg: JobConfig, lo: int | None, hi: int | None)
             .select(*ENTRY_COLUMNS, *PROJECT_COLUMNS[1:], "initials"))
 
 
-def pair_rollup(entries: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
+def pair_rollup(t: Tables, entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Hours and entry counts per (project, staff, keys) before any dimension join.
 
     Deduplicated entries collapse to one row per pair here, so the joins that
     follow see a few rows per project instead of every booking, and a project
-    holding a large share of the rows costs no more than any other.
+    holding a large share of the rows costs no more than any other.  With
+    months or days among the keys, most entries are the only one of their pair.
     """
+    if keys:
+        entries = dealt(t, entries, ["project_id", "staff_id", *keys])
     return entries.groupBy("project_id", "staff_id", *keys).agg(
         F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("entries"))
 
@@ -173,4 +191,4 @@ def eligible_pairs(t: Tables, cfg: JobConfig, pairs: DataFrame, roster_only: boo
     """Pre-aggregated pairs joined to eligible projects and (roster) staff."""
     p = eligible_projects(t, cfg)
     s = (roster_staff(t.staff, t.roster, cfg.collation) if roster_only else t.staff).select("staff_id", "initials")
-    return pairs.join(p, "project_id", "inner").join(s, "staff_id", "inner")
+    return dealt(t, pairs, ["project_id"]).join(p, "project_id", "inner").join(s, "staff_id", "inner")

@@ -13,7 +13,7 @@ from horaria.functions.dates import (
 from horaria.functions.numbers import hours_double
 from horaria.operators import progress as P
 from horaria.operators.eligibility import (
-    counted_entries, eligible_pairs, eligible_projects, job_projects, pair_rollup, roster_staff,
+    counted_entries, dealt, eligible_pairs, eligible_projects, job_projects, pair_rollup, roster_staff,
     rule_failing_projects)
 from horaria.operators.rollups import summarize_clients
 from horaria.sources.tables import Tables
@@ -33,14 +33,14 @@ def _history_pairs(t: Tables, cfg: JobConfig, scenarios=None, bounds=(None, None
 
 def monthly_hours_history(t: Tables, cfg: JobConfig, bounds=(None, None)) -> DataFrame:
     """Counted hours and entries per client and work month, over all dates or those between two date keys."""
-    pairs = pair_rollup(_history_pairs(t, cfg, bounds=bounds), ["work_month"])
+    pairs = pair_rollup(t, _history_pairs(t, cfg, bounds=bounds), ["work_month"])
     return eligible_pairs(t, cfg, pairs).groupBy("client", "work_month").agg(
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"))
 
 
 def analyst_monthly_hours(t: Tables, cfg: JobConfig) -> DataFrame:
     """Counted hours, entries and distinct clients per staff initials and work month."""
-    pairs = pair_rollup(_history_pairs(t, cfg), ["work_month"])
+    pairs = pair_rollup(t, _history_pairs(t, cfg), ["work_month"])
     return eligible_pairs(t, cfg, pairs).groupBy("initials", "work_month").agg(
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"),
         F.count_distinct("client").cast("bigint").alias("clients"))
@@ -49,7 +49,7 @@ def analyst_monthly_hours(t: Tables, cfg: JobConfig) -> DataFrame:
 def forecast_vs_actual(t: Tables, cfg: JobConfig) -> DataFrame:
     """Planned against logged hours per client and work month, under the same rules."""
     e = _history_pairs(t, cfg, [cfg.scenario, cfg.planned_scenario])
-    pairs = pair_rollup(e, ["work_month", "scenario"])
+    pairs = pair_rollup(t, e, ["work_month", "scenario"])
     g = eligible_pairs(t, cfg, pairs)
     return g.groupBy("client", "work_month").agg(
         hours_double(F.sum(F.when(F.col("scenario") == cfg.scenario, F.col("hours")))).alias("actual_hours"),
@@ -59,7 +59,7 @@ def forecast_vs_actual(t: Tables, cfg: JobConfig) -> DataFrame:
 def staff_hours_off_roster(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     """Period hours that only the roster excludes, per stored initials."""
     lo, hi = trailing_months(as_of, cfg.months)
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], _COLS))
+    pairs = pair_rollup(t, counted_entries(t, lo, hi, [cfg.scenario], _COLS))
     g = pairs.join(eligible_projects(t, cfg).select("project_id"), "project_id", "inner").join(
         t.staff.select("staff_id", "initials"), "staff_id", "inner")
     off = g.join(t.roster.select("initials"), "initials", "left_anti")
@@ -70,7 +70,7 @@ def staff_hours_off_roster(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
 def rule_excluded_hours(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     """Period hours the client exception rules remove, per listed client."""
     lo, hi = trailing_months(as_of, cfg.months)
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], _COLS))
+    pairs = pair_rollup(t, counted_entries(t, lo, hi, [cfg.scenario], _COLS))
     failing = rule_failing_projects(job_projects(t, cfg).where(F.col("client").isNotNull()), t.client_rules)
     g = pairs.join(failing.select("project_id", "client"), "project_id", "inner").join(
         roster_staff(t.staff, t.roster).select("staff_id"), "staff_id", "left_semi")
@@ -88,7 +88,7 @@ def late_entries(t: Tables, cfg: JobConfig) -> DataFrame:
     e = e.select("entry_id", *_COLS, "logged_at", work_month(F.col("date_key")).cast("string").alias("month"))
     snaps = t.month_snapshots.where(F.col("snapshot_date").isNotNull()).select("month", "snapshot_date")
     late = e.join(snaps, "month", "inner").where(utc_day(F.col("logged_at")) > F.col("snapshot_date")).dropDuplicates(["entry_id"])
-    pairs = pair_rollup(late, ["month"])
+    pairs = pair_rollup(t, late, ["month"])
     return eligible_pairs(t, cfg, pairs).groupBy("month", "client").agg(
         F.sum("entries").cast("bigint").alias("late_entries"), hours_double(F.sum("hours")).alias("late_hours"))
 
@@ -119,8 +119,9 @@ def trailing_average_backfill(t: Tables, cfg: JobConfig, first_run: str, last_ru
     # Every month has the days 1 to 28, so the same windows contain them and the 1st stands for all; other days stay apart.
     day = F.col("date_key") % 100
     e = e.withColumn("date_key", F.when(day.between(1, 28), F.col("date_key") - day + 1).otherwise(F.col("date_key")))
-    pairs = eligible_pairs(t, cfg, pair_rollup(e, ["date_key"])).groupBy(
+    pairs = eligible_pairs(t, cfg, pair_rollup(t, e, ["date_key"])).groupBy(
         "client", "contract_hours", "kind", "modality", "date_key").agg(F.sum("hours").alias("hours"))
+    pairs = dealt(t, pairs, ["client"])  # a few rows a month each, for all further steps
     yyyymm = (F.col("date_key") / 100).cast("int")
     clamped = (yyyymm / 100).cast("int") * 100 + F.least(F.greatest(yyyymm % 100, F.lit(1)), F.lit(12))
     nominal = month_index(clamped)
@@ -142,7 +143,7 @@ def monthly_progress_backfill(t: Tables, cfg: JobConfig, first: str, last: str,
     e = counted_entries(t, *_key_bounds(lo_idx, hi_idx), [cfg.scenario], _COLS)
     e = e.where(is_calendar_key(F.col("date_key"))).withColumn("month_i", (F.col("date_key") / 100).cast("int"))
     e = e.where(month_index(F.col("month_i")).between(lo_idx, hi_idx))
-    pairs = pair_rollup(e, ["month_i"])
+    pairs = pair_rollup(t, e, ["month_i"])
     groups = eligible_pairs(t, cfg, pairs).groupBy("month_i", "client", "initials").agg(
         F.sum("hours").alias("hours_dec"))
     resolved = P.resolve_groups(groups, t.registry if registry is None else registry, t.analyst_map)
@@ -169,7 +170,7 @@ def weekly_run_history(t: Tables, cfg: JobConfig, first: date, last: date) -> Da
 
     last_run = F.least(F.date_sub(monday_from(F.add_months("month_start", 1)), 7), F.lit(last))
     since = monday_from(F.greatest("month_start", utc_day(F.col("logged_at")), F.lit(first)))
-    pairs = pair_rollup(e.withColumn("since", since).where(F.col("since") <= last_run), ["month_start", "since"])
+    pairs = pair_rollup(t, e.withColumn("since", since).where(F.col("since") <= last_run), ["month_start", "since"])
     groups = eligible_pairs(t, cfg, pairs).groupBy("month_start", "since", "client", "initials").agg(
         F.sum("hours").alias("hours_dec"))
     resolved = P.resolve_groups(groups, t.registry, t.analyst_map).where(
@@ -220,7 +221,7 @@ def hours_reconciliation(resolved: DataFrame, registry: DataFrame) -> DataFrame:
 def approx_distinct_staff_per_client(t: Tables, cfg: JobConfig, as_of: date, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct staff per client in the period (HyperLogLog++)."""
     lo, hi = trailing_months(as_of, cfg.months)
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], _COLS))
+    pairs = pair_rollup(t, counted_entries(t, lo, hi, [cfg.scenario], _COLS))
     return eligible_pairs(t, cfg, pairs).groupBy("client").agg(
         F.approx_count_distinct("staff_id", rsd).cast("bigint").alias("distinct_staff"))
 

@@ -50,7 +50,7 @@ def summarize_clients(pairs: DataFrame, months: int = 3, keys=(), collation: str
 def client_summary(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     """Each client's logged hours over the trailing window and what the monthly job writes."""
     lo, hi = trailing_months(as_of, cfg.months)
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
+    pairs = pair_rollup(t, counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
     return summarize_clients(eligible_pairs(t, cfg, pairs), cfg.months, collation=cfg.collation)
 
 
@@ -75,7 +75,7 @@ def month_groups(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
 def month_pairs(t: Tables, cfg: JobConfig, lo: int, hi: int) -> DataFrame:
     """Logged hours per project and staff member for a date-key range, before any rule."""
     return pair_rollup(
-        counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
+        t, counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"], cfg.collation))
 
 
 def groups_of_pairs(t: Tables, cfg: JobConfig, pairs: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def future_dated_hours(t: Tables, cfg: JobConfig, as_of: date) -> DataFrame:
     lo = date_key(as_of + timedelta(days=1))
     if lo > hi:
         lo = hi + 1
-    pairs = pair_rollup(counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"]))
+    pairs = pair_rollup(t, counted_entries(t, lo, hi, [cfg.scenario], ["project_id", "staff_id", "hours"]))
     return eligible_pairs(t, cfg, pairs).groupBy("client").agg(
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"))
 

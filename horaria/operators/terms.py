@@ -43,7 +43,7 @@ def hours_by_terms(t: Tables, cfg: JobConfig) -> DataFrame:
     one row a day to that join.
     """
     entries = counted_entries(t, scenarios=[cfg.scenario], columns=["project_id", "staff_id", "hours", "date_key"])
-    pairs = pair_rollup(entries.where(is_calendar_key(F.col("date_key"))), ["date_key"])
+    pairs = pair_rollup(t, entries.where(is_calendar_key(F.col("date_key"))), ["date_key"])
     days = eligible_pairs(t, cfg, pairs).groupBy("client", "date_key").agg(F.sum("hours").alias("hours")).select(
         F.col("client").alias("_client"), F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day"), "hours")
     terms = terms_in_force(t.state_docs)

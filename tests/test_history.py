@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from builders import entry, project, tables
+from compare import data_root
+from horaria import catalog
 from horaria.config import JobConfig
 from horaria.functions.dates import add_months, date_key
+from horaria.operators import eligibility
 from horaria.operators.eligibility import counted_entries
 from horaria.operators.history import monthly_progress_backfill, trailing_average_backfill
 
@@ -44,3 +49,19 @@ def test_copies_are_sought_in_all_partitions_of_the_session(spark):
     found = counted_entries(t)
     assert found.count() == 50
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_partitions_grow_with_the_entries(spark, monkeypatch):
+    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 5)
+    t = tables(spark, time_entries=[entry(i // 2, 1, 1, 20260401, 1) for i in range(100)])
+    found = counted_entries(t)
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("name", ["registry_rebuild"])
+def test_long_histories_give_the_same_rows(spark, monkeypatch, name):
+    query = getattr(catalog, name)
+    expected = query(spark, data_root("sf0.001")).collect()
+    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 200)
+    assert expected and sorted(query(spark, data_root("sf0.001")).collect(), key=repr) == sorted(expected, key=repr)
