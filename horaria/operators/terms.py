@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from horaria.config import JobConfig
 from horaria.functions.dates import is_calendar_key, utc_day
 from horaria.functions.numbers import hours_double
-from horaria.operators.eligibility import counted_entries, eligible_pairs, pair_rollup
+from horaria.operators.eligibility import counted_entries, dealt, eligible_pairs, pair_rollup
 from horaria.sources.state_docs import import_state_docs, versions
 from horaria.sources.tables import Tables
 
@@ -50,7 +50,9 @@ def hours_by_terms(t: Tables, cfg: JobConfig) -> DataFrame:
     then = (F.col("_client") == F.col("client")) & (F.col("day") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("day") <= F.col("valid_to")))
     columns = ["valid_from", "valid_to", *_TERMS]
-    sums = days.join(terms, then, "full_outer").groupBy(F.coalesce("_client", "client").alias("client"), *columns).agg(
+    # Both sides are dealt out, or Spark would take over the number of partitions of the other.
+    both = dealt(t, days, ["_client"]).join(dealt(t, terms, ["client"]), then, "full_outer")
+    sums = both.groupBy(F.coalesce("_client", "client").alias("client"), *columns).agg(
         hours_double(F.sum("hours")).alias("hours"), F.count("day").alias("_days"))
     worked = F.sum("_days").over(Window.partitionBy("client")) > 0
     return sums.withColumn("_worked", worked).where("_worked").select("client", *columns, "hours")

@@ -59,7 +59,8 @@ def test_partitions_grow_with_the_entries(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 20
 
 
-@pytest.mark.parametrize("name", ["registry_rebuild", "monthly_hours_history", "analyst_monthly_hours"])
+@pytest.mark.parametrize("name", ["registry_rebuild", "monthly_hours_history", "analyst_monthly_hours",
+                                  "hours_by_terms_in_force"])
 def test_long_histories_give_the_same_rows(spark, monkeypatch, name):
     query = getattr(catalog, name)
     expected = query(spark, data_root("sf0.001")).collect()
