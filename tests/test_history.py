@@ -5,13 +5,14 @@ import datetime as dt
 import pytest
 
 from builders import entry, project, tables
-from compare import data_root
-from horaria import catalog
 from horaria.config import JobConfig
 from horaria.functions.dates import add_months, date_key
 from horaria.operators import eligibility
 from horaria.operators.eligibility import counted_entries
-from horaria.operators.history import monthly_progress_backfill, trailing_average_backfill
+from horaria.operators.history import (
+    analyst_monthly_hours, monthly_hours_history, monthly_progress_backfill, trailing_average_backfill)
+from horaria.operators.repair import rebuild_registry
+from horaria.operators.terms import hours_by_terms
 
 KEYS = [20260232, 20260200, 20261301, 20260000, 20269901, 20260229, 20260131, 20260101, 20261231, 20270100, 0]
 
@@ -59,10 +60,25 @@ def test_partitions_grow_with_the_entries(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 20
 
 
-@pytest.mark.parametrize("name", ["registry_rebuild", "monthly_hours_history", "analyst_monthly_hours",
-                                  "hours_by_terms_in_force"])
+LONG = {
+    "registry_rebuild": lambda t: rebuild_registry(trailing_average_backfill(t, JobConfig(), "202501", "202712")),
+    "monthly_hours_history": lambda t: monthly_hours_history(t, JobConfig()),
+    "analyst_monthly_hours": lambda t: analyst_monthly_hours(t, JobConfig()),
+    "hours_by_terms_in_force": lambda t: hours_by_terms(t, JobConfig()),
+}
+
+
+@pytest.mark.parametrize("name", LONG)
 def test_long_histories_give_the_same_rows(spark, monkeypatch, name):
-    query = getattr(catalog, name)
-    expected = query(spark, data_root("sf0.001")).collect()
-    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 200)
-    assert expected and sorted(query(spark, data_root("sf0.001")).collect(), key=repr) == sorted(expected, key=repr)
+    def rows():
+        t = tables(
+            spark, projects=[project(i, f"Client {i // 2}", contract=i) for i in range(12)],
+            state_docs=[(1, dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc),
+                         '{"clients": [{"name": "Client 1", "type": "package", "contractHrs": 5}]}')],
+            time_entries=[entry(i // 2, i // 2 % 12, i // 2 % 3 + 1, 20260101 + i // 2 % 5 * 100 + i // 2 % 31, i // 2 % 7)
+                          for i in range(400)])
+        return sorted(map(tuple, LONG[name](t).collect()), key=repr)
+
+    expected = rows()
+    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 20)
+    assert expected and rows() == expected
