@@ -19,7 +19,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints of four-word shingles differ by at most four bits."""
-    return near_duplicates.one_of_each(docs, shingle=4, distance=4)
+    return near_duplicates.one_of_each(docs, shingle=4, distance=4, stored=True)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -174,16 +174,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def one_of_each(docs: DataFrame, text: str = "text", shingle: int = 4, distance: int = 4,
-                order: str = "doc_id") -> DataFrame:
+                order: str = "doc_id", stored: bool = False) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest ``order``, with all its columns.
 
     Repeated rows are one group, so one of them stays. Rows whose ``order`` is null come last.
+    Rows are told apart by their place in a file. So ``docs`` are saved first, unless they are ``stored``: a table of
+    Parquet files, read as it is.
+
+    The texts stay where they are: what leaves is noted as one bit of a number for each 64 neighbours in a file, and
+    only these numbers are joined.
     """
-    rows = saved(docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"),
-                             F.monotonically_increasing_id().alias("row")), "numbered-documents", "zstd")
+    docs = docs if stored else saved(docs, "documents", "zstd")
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     # A key that sorts like the wanted order and is different for each row.
-    keyed = rows.select(F.struct(F.col("doc")[order].isNull().alias("last"), F.col("doc")[order].alias("first"),
-                                 "row").alias("key"), F.col("doc")[text].alias("text"))
+    keyed = docs.select(F.struct(F.col(order).isNull().alias("last"), F.col(order).alias("first"),
+                                 file.alias("file"), place.alias("place")).alias("key"), F.col(text).alias("text"))
     groups = near_duplicates(keyed, "key", "text", shingle, distance)
-    chosen = saved(groups.where(F.col("key") == F.col("component")).select(F.col("key.row").alias("row")), "chosen")
-    return rows.join(chosen, "row", "left_semi").select("doc.*")
+    block, bit = F.shiftright("key.place", 6), F.expr("shiftleft(1L, cast(key.place & 63 as int))")
+    gone = groups.where(F.col("key") != F.col("component")).groupBy(
+        F.col("key.file").alias("of_file"), block.alias("of_block")).agg(F.bit_or(bit).alias("bits"))
+    gone = saved(gone, "near-duplicates")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), file.alias("file"),
+                       place.alias("place"))
+    found = rows.join(gone, (F.col("file") == F.col("of_file")) & (F.shiftright("place", 6) == F.col("of_block")), "left")
+    return found.where("bits is null or shiftrightunsigned(bits, cast(place & 63 as int)) & 1 = 0").select("doc.*")

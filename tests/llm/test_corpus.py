@@ -80,6 +80,23 @@ def test_near_duplicates(docs):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_texts_stay_in_place_when_near_duplicates_leave(spark, workdir):
+    """The rows that stay are too many to send to every task here; the notes on those that leave are not."""
+    rows = [(i, sentence(i // 2 if i < 100 else i, 12), i % 3) for i in range(2000)] + [(None, sentence(5, 12), 0), (7, sentence(3, 12), 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, kind int").repartition(3).write.parquet(workdir + "/docs")
+    docs = spark.read.parquet(workdir + "/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "7k")
+    try:
+        kept = near_duplicates.one_of_each(docs, stored=True)
+        found = sorted(map(tuple, kept.collect()))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == [row for row in rows[:2000] if row[0] >= 100 or row[0] % 2 == 0]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_links_reach_all_fingerprints_in_range(spark):
     rng = random.Random(7)
     values = {rng.getrandbits(64) for _ in range(150)}
