@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from horaria.llm.words import Remembered, chunks
 CHUNK_BYTES = 5_000_000
 # Share of padding up to which rests stay whole.
 PADDING = 0.02
+MARKS = punctuation.encode()
 
 
 def balanced(sizes: list[int], windows: int) -> list[list[int]]:
@@ -104,10 +108,18 @@ def levelled(groups: list[list[tuple[int, int, int]]], capacity: int) -> list[li
     return [pieces for _, pieces in kept if pieces]
 
 
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter or an ASCII digit, in lower case and composed form too."""
+    if word[-1] < 128:
+        return word[-1:].isalnum()
+    return unicodedata.normalize("NFC", word[-4:].decode(errors="ignore")[-1]).lower().isalpha()
+
+
 class Encoder:
     """Token ids of texts, as little-endian 32-bit values; equal words are tokenized once.
 
-    The tokenizer must drop white space and never join text across it.
+    The tokenizer must drop white space and never join text across it. If it also parts letters from the marks after
+    them, or ignores case, words that differ only in that are tokenized once too.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
@@ -116,16 +128,40 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[bytes, bytes] = {}
+        self._parts: dict[bytes, bytes] = {}
         self._limit = limit
+        # Added tokens are sought in the text as it is, so words with one stay whole.
+        added = [re.escape(token.content.encode()) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
+        letters, marks = ascii_lowercase + digits, [chr(x) for x in MARKS]
+        of = dict(zip([*letters, *marks], self._encoded([*letters, *marks])))
+        pairs = [(letter, mark) for letter in letters for mark in marks]
+        self._parts_marks = self._encoded([a + b for a, b in pairs]) == [of[a] + of[b] for a, b in pairs]
+        self._ignores_case = self._encoded([*ascii_uppercase]) == [of[x] for x in ascii_lowercase]
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _parted(self, word: bytes) -> tuple[bytes, bytes]:
+        """The word and the marks at its end, as far as the tokenizer treats them apart."""
+        if self._added.search(word):
+            return word, b""
+        stem = word.rstrip(MARKS) if self._parts_marks else word
+        if not stem or len(stem) < len(word) and not _ends_in_letter(stem):
+            stem = word
+        return stem.lower() if self._ignores_case else stem, word[len(stem):]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         lists = [text.split() for text in texts]
-        if len(self._ids) > self._limit:
-            self._ids.clear()
-        new = list(set(chain.from_iterable(lists)).difference(self._ids))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast([word.decode() for word in new],
-                                                                      add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        for known in (self._ids, self._parts):
+            if len(known) > self._limit:
+                known.clear()
+        words = list(set(chain.from_iterable(lists)).difference(self._ids))
+        parted = list(map(self._parted, words))
+        new = list(set(chain.from_iterable(parted)).difference(self._parts))
+        self._parts.update(zip(new, self._encoded([part.decode() for part in new])))
+        self._ids.update((word, self._parts[stem] + self._parts[marks]) for word, (stem, marks) in zip(words, parted))
         return [b"".join(map(self._ids.__getitem__, words)) for words in lists]
 
 

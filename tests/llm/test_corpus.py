@@ -167,6 +167,21 @@ def test_benchmark_items_that_share_an_id_or_have_none(spark):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(i, key) for i, (key, _) in enumerate(items)]
 
 
+def test_words_that_differ_in_case_or_marks_are_tokenized_once(monkeypatch):
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = lambda text: np.array(encoder._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    # Made up for the test: marks at either end, letters that change in lower case or composed form, and added tokens.
+    odd = ("Hello, 'some don't. DON'T! U.S. 3.14, É, e\u0301, İ, x…, \u0958, ΟΔΟΣ, ½, x²: 日本。, a≠, ... a' <|endoftext|> "
+           "<|ENDOFTEXT|> x<|startoftext|>,")
+    assert encoder([word.encode() for word in odd.split()]) == [plain(word) for word in odd.split()]
+    assert encoder([odd.encode()]) == [b"".join(map(plain, odd.split()))]
+    asked = []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda words: asked.extend(words) or encoded(words))
+    encoder([b"Lighthouse lighthouse, LIGHTHOUSE!? lighthouse"])
+    assert sorted(asked) == ["!?", "lighthouse"]
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
 
