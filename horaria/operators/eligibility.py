@@ -133,10 +133,12 @@ def entry_partitions(t: Tables) -> int:
 
 
 def dealt(t: Tables, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows that are nearly as many as the entries, dealt out by ``keys`` if the session has too few partitions for them."""
-    partitions = entry_partitions(t)
-    few = partitions > int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    return sums.repartition(partitions, *keys) if few else sums
+    """Rows that are nearly as many as the entries, dealt out by ``keys`` if they are too many for one task.
+
+    The number of partitions is stated even where the session has enough of them, as adaptive execution would merge those.
+    """
+    many = t.count("time_entries") > TASK_ENTRIES
+    return sums.repartition(entry_partitions(t), *keys) if many else sums
 
 
 def one_per_entry(t: Tables, entries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from builders import entry, project, tables
 from horaria.config import JobConfig
 from horaria.functions.dates import add_months, date_key
 from horaria.operators import eligibility
-from horaria.operators.eligibility import counted_entries
+from horaria.operators.eligibility import counted_entries, pair_rollup
 from horaria.operators.history import (
     analyst_monthly_hours, monthly_hours_history, monthly_progress_backfill, trailing_average_backfill)
 from horaria.operators.repair import rebuild_registry
@@ -60,6 +60,15 @@ def test_partitions_grow_with_the_entries(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 20
 
 
+def test_many_sums_are_not_merged_into_few_partitions(spark, monkeypatch):
+    """The session has enough partitions here, but adaptive execution would leave one."""
+    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 50)
+    t = tables(spark, time_entries=[entry(i, i, 1, 20260401, 1) for i in range(100)])
+    pairs = pair_rollup(t, counted_entries(t), ["date_key"])
+    assert pairs.count() == 100
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 LONG = {
     "registry_rebuild": lambda t: rebuild_registry(trailing_average_backfill(t, JobConfig(), "202501", "202712")),
     "monthly_hours_history": lambda t: monthly_hours_history(t, JobConfig()),
