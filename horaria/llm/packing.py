@@ -21,6 +21,7 @@ from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from horaria.llm.words import Remembered, chunks
 CHUNK_BYTES = 5_000_000
 # Share of padding up to which rests stay whole.
 PADDING = 0.02
+# Words that are tokenized as one text.
+JOINED_WORDS = 100
 MARKS = punctuation.encode()
 
 
@@ -122,17 +125,20 @@ class Encoder:
     them, or ignores case, words that differ only in that are tokenized once too.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 2_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[bytes, bytes] = {}
-        self._parts: dict[bytes, bytes] = {}
         self._limit = limit
         # Added tokens are sought in the text as it is, so words with one stay whole.
         added = [re.escape(token.content.encode()) for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         letters, marks = ascii_lowercase + digits, [chr(x) for x in MARKS]
         of = dict(zip([*letters, *marks], self._encoded([*letters, *marks])))
         pairs = [(letter, mark) for letter in letters for mark in marks]
@@ -143,6 +149,22 @@ class Encoder:
         return [np.array(found.ids, "<u4").tobytes()
                 for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _joined(self, words: list[str]) -> list[bytes]:
+        """The same for words of letters, many at once; the token that ends a word tells where the next begins.
+
+        Every word has at least one such token, so if there are as many as words, each has its own.
+        """
+        groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        found = []
+        for group, ids in zip(groups, self._encoded([" ".join(group) for group in groups])):
+            ends = 4 * (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                ends = ends.tolist()
+                found += [ids[start:end] for start, end in zip([0, *ends], ends)]
+            else:
+                found += self._encoded(group)
+        return found
+
     def _parted(self, word: bytes) -> tuple[bytes, bytes]:
         """The word and the marks at its end, as far as the tokenizer treats them apart."""
         if self._added.search(word):
@@ -152,17 +174,39 @@ class Encoder:
             stem = word
         return stem.lower() if self._ignores_case else stem, word[len(stem):]
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        lists = [text.split() for text in texts]
-        for known in (self._ids, self._parts):
-            if len(known) > self._limit:
-                known.clear()
-        words = list(set(chain.from_iterable(lists)).difference(self._ids))
+    def _learned(self, words: list[bytes]) -> list[bytes]:
+        """Tokenizes words that are not known yet."""
         parted = list(map(self._parted, words))
-        new = list(set(chain.from_iterable(parted)).difference(self._parts))
-        self._parts.update(zip(new, self._encoded([part.decode() for part in new])))
-        self._ids.update((word, self._parts[stem] + self._parts[marks]) for word, (stem, marks) in zip(words, parted))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in lists]
+        new = set(chain.from_iterable(parted)).difference(self._ids)
+        of_letters, others = [], []
+        for part in new:
+            word = part.decode()
+            (of_letters if word.isalpha() else others).append(word)
+        for parts, ids in ((of_letters, self._joined(of_letters)), (others, self._encoded(others))):
+            self._ids.update(zip(map(str.encode, parts), ids))
+        ids = [self._ids[stem] + self._ids[marks] if marks else self._ids[stem] for stem, marks in parted]
+        self._ids.update(zip(words, ids))
+        return ids
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if len(self._ids) > self._limit:
+            self._ids.clear()
+        lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._ids.get, words))
+        new = [i for i, known in enumerate(ids) if known is None]
+        for i, learned in zip(new, self._learned([words[i] for i in new])):
+            ids[i] = learned
+        # All ids of the words in their order: where each word's begin, and how many it has.
+        sizes = np.fromiter(map(len, ids), np.int64, count=len(ids)) // 4
+        which = coded.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = (4 * ends[lists.offsets.to_numpy()]).tolist()
+        return [found[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 _encoders = Remembered(Encoder)

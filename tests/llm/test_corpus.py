@@ -182,6 +182,18 @@ def test_words_that_differ_in_case_or_marks_are_tokenized_once(monkeypatch):
     assert sorted(asked) == ["!?", "lighthouse"]
 
 
+def test_new_words_are_tokenized_together(monkeypatch):
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = [sentence(i, 1) * 2 for i in range(250)] + ["\u0958a", "\u65e5\u672c"]  # the last but one is parted in composed form
+    expected = encoder._encoded(words)
+    asked = []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: asked.append(len(texts)) or encoded(texts))
+    assert encoder([word.encode() for word in words]) == expected
+    assert encoder([" ".join(words).encode()]) == [b"".join(expected)]
+    assert max(asked) <= packing.JOINED_WORDS
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
 
