@@ -38,12 +38,18 @@ def monthly_hours_history(t: Tables, cfg: JobConfig, bounds=(None, None)) -> Dat
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"))
 
 
+def analyst_client_months(t: Tables, cfg: JobConfig) -> DataFrame:
+    """Counted hours and entries per staff initials, work month and client."""
+    pairs = eligible_pairs(t, cfg, pair_rollup(t, _history_pairs(t, cfg), ["work_month"]))
+    keys = ["initials", "work_month", "client"]
+    return dealt(t, pairs, keys).groupBy(*keys).agg(F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))
+
+
 def analyst_monthly_hours(t: Tables, cfg: JobConfig) -> DataFrame:
     """Counted hours, entries and distinct clients per staff initials and work month."""
-    pairs = pair_rollup(t, _history_pairs(t, cfg), ["work_month"])
-    return eligible_pairs(t, cfg, pairs).groupBy("initials", "work_month").agg(
+    return analyst_client_months(t, cfg).groupBy("initials", "work_month").agg(
         hours_double(F.sum("hours")).alias("hours"), F.sum("entries").cast("bigint").alias("entries"),
-        F.count_distinct("client").cast("bigint").alias("clients"))
+        F.count("client").cast("bigint").alias("clients"))
 
 
 def forecast_vs_actual(t: Tables, cfg: JobConfig) -> DataFrame:

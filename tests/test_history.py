@@ -10,7 +10,7 @@ from horaria.functions.dates import add_months, date_key
 from horaria.operators import eligibility
 from horaria.operators.eligibility import counted_entries, pair_rollup
 from horaria.operators.history import (
-    analyst_monthly_hours, monthly_hours_history, monthly_progress_backfill, trailing_average_backfill)
+    analyst_client_months, analyst_monthly_hours, monthly_hours_history, monthly_progress_backfill, trailing_average_backfill)
 from horaria.operators.repair import rebuild_registry
 from horaria.operators.terms import hours_by_terms
 
@@ -69,6 +69,16 @@ def test_many_sums_are_not_merged_into_few_partitions(spark, monkeypatch):
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_many_clients_of_an_analyst_are_not_merged_into_few_partitions(spark, monkeypatch):
+    monkeypatch.setattr(eligibility, "TASK_ENTRIES", 50)
+    t = tables(spark, projects=[project(i, f"Client {i}") for i in range(100)],
+               time_entries=[entry(i, i, 1, 20260401, 1) for i in range(100)])
+    found = analyst_client_months(t, JobConfig())
+    assert found.count() == 100
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(row.entries, row.clients) for row in analyst_monthly_hours(t, JobConfig()).collect()] == [(100, 100)]
+
+
 LONG = {
     "registry_rebuild": lambda t: rebuild_registry(trailing_average_backfill(t, JobConfig(), "202501", "202712")),
     "monthly_hours_history": lambda t: monthly_hours_history(t, JobConfig()),
